@@ -9,6 +9,7 @@ from stocksight.functions.columns import (
     or_default,
     r,
     require_columns,
+    running_total,
     utc_day,
     utc_ts,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "or_default",
     "r",
     "require_columns",
+    "running_total",
     "utc_day",
     "utc_ts",
 ]

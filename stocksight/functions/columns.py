@@ -24,6 +24,7 @@ __all__ = [
     "utc_day",
     "utc_ts",
     "first_by_order",
+    "running_total",
 ]
 
 
@@ -113,3 +114,26 @@ def global_index(df: DataFrame, order: Sequence[Column | str], name: str = "inde
         name, (F.col("_off") + F.col("_pos") + F.lit(start)).cast("long")
     )
     return out.drop("_pid", "_mid", "_pos", "_off")
+
+
+def running_total(df: DataFrame, order: Sequence[Column | str], value: str, name: str = "running") -> DataFrame:
+    """Cumulative sum of ``value`` over all rows in ``order`` (a total order), without one-task windows.
+
+    Same scheme as ``global_index``: range-partitioned sort, a running sum
+    inside each partition (one task per partition), and the totals of the
+    earlier partitions - one row per partition - added as an offset.
+    """
+    tagged = (
+        df.orderBy(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
+    inner = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    tagged = tagged.withColumn("_rt_cum", F.sum(value).over(inner))
+    totals = tagged.groupBy("_pid").agg(F.sum(value).alias("_rt_t"))
+    offsets = totals.withColumn(
+        "_rt_off",
+        F.coalesce(F.sum("_rt_t").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).select("_pid", "_rt_off")
+    out = tagged.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_rt_off") + F.col("_rt_cum"))
+    return out.drop("_pid", "_mid", "_rt_cum", "_rt_off")
