@@ -134,3 +134,15 @@ def point_in_time_features(spark: SparkSession, root: str) -> DataFrame:
     ev = decode.events(log, "ops.inventory_events", "event_id")
     sig = decode.events(log, "ops.demand_signals", "signal_id").filter(F.col("warehouse_id").isNotNull())
     return features.point_in_time_join(ev, sig, ["sku_id", "warehouse_id"])
+
+
+def chunk_documents(spark: SparkSession, root: str) -> DataFrame:
+    from stocksight.operators import retrieval
+
+    return retrieval.chunk_documents(common.raw(spark, root, "documents"))
+
+
+def retrieve_top_k(spark: SparkSession, root: str) -> DataFrame:
+    from stocksight.operators import retrieval
+
+    return retrieval.retrieve_top_k(common.raw(spark, root, "embeddings"))
