@@ -297,3 +297,60 @@ def promote_models(metrics: DataFrame, max_mape: float = MAPE_GATE) -> DataFrame
     j = m.crossJoin(F.broadcast(best))
     stage = F.when(~F.col("passed"), "None").when(F.col("model_version") == F.col("_prod"), "Production").otherwise("Archived")
     return j.select("model_version", "mape", "published_at", "passed", stage.alias("stage")).orderBy("model_version")
+
+
+def series_trend_parameters(panel: DataFrame, keys: Sequence[str] = ("store_id", "product_id")) -> DataFrame:
+    """Trend parameters per store x product series from its units sold (nulls skipped)."""
+    w = Window.partitionBy(*keys).orderBy(F.desc("date"))
+    h = panel.filter(F.col("units_sold").isNotNull()).withColumn("_rn", F.row_number().over(w))
+    p = h.groupBy(*keys).agg(
+        F.avg(F.when(F.col("_rn") <= 30, F.col("units_sold"))).alias("base"),
+        F.avg(F.when(F.col("_rn") <= 7, F.col("units_sold"))).alias("recent"),
+        F.first("category").alias("category"),
+    )
+    return p.withColumn("slope", (F.col("recent") - F.col("base")) / F.lit(30.0))
+
+
+def weather_factors(panel: DataFrame, weather: str) -> DataFrame:
+    """Per category: mean units sold under ``weather`` relative to the category's overall mean."""
+    agg = panel.groupBy("category").agg(
+        F.avg("units_sold").alias("_all"), F.avg(F.when(F.col("weather_condition") == weather, F.col("units_sold"))).alias("_w")
+    )
+    return agg.select("category", F.coalesce(div(F.col("_w"), F.col("_all")), F.lit(1.0)).alias("weather_factor"))
+
+
+def covariate_scenario(
+    panel: DataFrame,
+    first_day: dt.date,
+    horizon: int = 30,
+    discount: float | None = 10.0,
+    weather: str | None = "Rainy",
+    growth: float = 0.05,
+    keys: Sequence[str] = ("store_id", "product_id"),
+) -> DataFrame:
+    """Baseline trend forecast per series and the forecast under changed covariates, with the delta.
+
+    A discount switches the promotion on and scales demand by 1 + 0.008 x
+    discount; a weather override scales it by the category's observed ratio
+    of sales under that weather; growth scales it by 1 + growth.
+    """
+    params = series_trend_parameters(panel, keys)
+    h = params.select(*keys, "category", "base", "slope", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("h"))
+    base = F.greatest(F.lit(0.0), F.col("base") + F.col("slope") * F.col("h"))
+    factor = F.lit(1.0 + growth)
+    if discount:
+        factor = factor * F.lit(1.0 + 0.008 * discount)
+    if weather:
+        h = h.join(weather_factors(panel, weather), "category", "left")
+        factor = factor * F.coalesce(F.col("weather_factor"), F.lit(1.0))
+    h = h.withColumns({"baseline": base, "_f": factor})
+    return h.select(
+        *keys,
+        F.date_add(F.lit(first_day), F.col("h")).alias("date"),
+        "baseline",
+        (F.col("baseline") * F.col("_f")).alias("scenario"),
+        (F.col("baseline") * F.col("_f") - F.col("baseline")).alias("delta"),
+        F.lit(bool(discount)).cast("int").alias("promo"),
+        F.lit(weather).cast("string").alias("weather"),
+        F.lit(growth).alias("growth"),
+    ).orderBy(*keys, "date")

@@ -83,3 +83,9 @@ def recommend_model(spark: SparkSession, root: str) -> DataFrame:
 
 def promote_models(spark: SparkSession, root: str) -> DataFrame:
     return forecasting.promote_models(model_metrics(spark, root))
+
+
+def covariate_scenario(spark: SparkSession, root: str) -> DataFrame:
+    from stocksight.plans.analytics import panel
+
+    return forecasting.covariate_scenario(panel(spark, root), common.AS_OF + dt.timedelta(days=1))

@@ -182,3 +182,25 @@ def value_counts(spark: SparkSession, root: str, table: str = "inventory", colum
     """Counts per value of a column of fact_inventory (``table='inventory'``) or fact_orders."""
     df = common.fact_inventory(spark, root) if table == "inventory" else common.orders(spark, root)
     return kpis.value_counts(df, column)
+
+
+def spend_analytics(spark: SparkSession, root: str) -> DataFrame:
+    from stocksight.operators import procurement
+
+    return procurement.spend_analytics(common.raw(spark, root, "purchase_orders"), common.raw(spark, root, "supplier_master"))
+
+
+def price_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    from stocksight.operators import procurement
+
+    return procurement.price_benchmark(common.raw(spark, root, "purchase_orders"))
+
+
+def topic_briefings(spark: SparkSession, root: str) -> DataFrame:
+    from stocksight.operators import briefings
+    from stocksight.plans.market import price_signals
+
+    return briefings.topic_briefings(
+        common.orders(spark, root), common.demand_daily(spark, root), common.fact_inventory(spark, root),
+        common.dim_suppliers(spark, root), price_signals(spark, root),
+    )
