@@ -89,3 +89,8 @@ def covariate_scenario(spark: SparkSession, root: str) -> DataFrame:
     from stocksight.plans.analytics import panel
 
     return forecasting.covariate_scenario(panel(spark, root), common.AS_OF + dt.timedelta(days=1))
+
+
+def recent_runs(spark: SparkSession, root: str) -> DataFrame:
+    updates = decode.events(common.raw(spark, root, "stream_messages"), "ops.forecast_updates")
+    return forecasting.recent_runs(updates)

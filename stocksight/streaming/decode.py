@@ -69,8 +69,8 @@ def utf8_text(c: Column) -> Column:
     return c.cast("string")
 
 
-def value_is_utf8(c: Column = F.col("value")) -> Column:
-    return F.is_valid_utf8(utf8_text(c))
+def value_is_utf8(c: Column | None = None) -> Column:
+    return F.is_valid_utf8(utf8_text(F.col("value") if c is None else c))
 
 
 def is_json_object(text: Column) -> Column:
@@ -78,8 +78,9 @@ def is_json_object(text: Column) -> Column:
     return (F.substring(F.ltrim(text), 1, 1) == "{") & F.try_parse_json(text).isNotNull()
 
 
-def header_map(headers: Column = F.col("headers")) -> Column:
+def header_map(headers: Column | None = None) -> Column:
     """Headers as a map of UTF-8 values; null values are left out and a repeated key keeps the later value."""
+    headers = F.col("headers") if headers is None else headers
     kept = F.filter(headers, lambda h: h["value"].isNotNull())
     last = F.filter(
         kept,
