@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections.abc import Sequence
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -187,6 +188,11 @@ def label_encode(demand: DataFrame, cols: Sequence[tuple[str, str]] = (("categor
     return out.select("order_date_only", *[c for c, _ in cols], *[n for _, n in cols])
 
 
+def share_floor(n: Column, share: float) -> Column:
+    """floor(n * share) in exact decimal arithmetic (0.7 * 730 is 511, not 510.999...)."""
+    return F.floor(n.cast("decimal(20,0)") * F.lit(Decimal(str(share))))
+
+
 def _position(keys: Sequence[str]) -> dict[str, Column]:
     w = series_window(keys)
     return {"_i": F.row_number().over(w) - 1, "_n": F.count(F.lit(1)).over(Window.partitionBy(*keys))}
@@ -195,7 +201,7 @@ def _position(keys: Sequence[str]) -> dict[str, Column]:
 def minmax_scale(panel: DataFrame, keys: Sequence[str] = SERIES, fit_share: float = 0.7) -> DataFrame:
     """Scale units sold with min and max of the first ``fit_share`` of each series; later rows may leave 0..1."""
     p = panel.select(*keys, "date", "units_sold").withColumns(_position(keys))
-    fit = F.col("_i") < F.floor(F.col("_n") * F.lit(fit_share))
+    fit = F.col("_i") < share_floor(F.col("_n"), fit_share)
     x = F.col("units_sold")
     whole = Window.partitionBy(*keys)
     p = p.withColumns(
@@ -225,7 +231,7 @@ def standard_inverse(z: Column, mean: Column, std: Column) -> Column:
 def chronological_split(panel: DataFrame, keys: Sequence[str] = SERIES, cuts: tuple[float, float] = (0.70, 0.85)) -> DataFrame:
     p = panel.select(*keys, "date").withColumns(_position(keys))
     i, n = F.col("_i"), F.col("_n")
-    split = F.when(i < F.floor(n * cuts[0]), "train").when(i < F.floor(n * cuts[1]), "validation").otherwise("test")
+    split = F.when(i < share_floor(n, cuts[0]), "train").when(i < share_floor(n, cuts[1]), "validation").otherwise("test")
     return p.select(*keys, "date", split.alias("split"))
 
 

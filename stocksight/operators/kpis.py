@@ -444,7 +444,7 @@ def risk_overview(orders: DataFrame, suppliers: DataFrame, inv: DataFrame) -> Da
 def risk_matrix(orders: DataFrame, suppliers: DataFrame, inv: DataFrame) -> DataFrame:
     score = F.col("supplier_overall_score")
     sup = suppliers.agg(
-        r(_pct_mean((score < 50).cast("int")), 1).alias("probability"),
+        r(_pct_mean(F.coalesce(score < 50, F.lit(False)).cast("int")), 1).alias("probability"),
         r(F.avg(F.when(score < 50, F.lit(100.0) - score)), 1).alias("impact"),
     ).select(F.lit("supplier").alias("risk"), "probability", "impact")
     dlv = orders.agg(
