@@ -5,7 +5,7 @@ b AS (
     SELECT CASE WHEN i > 1 AND x <= mn + (i - 1) * w THEN i - 1 WHEN i < 20 AND x > mn + i * w THEN i + 1 ELSE i END AS bin, count(*) AS n
     FROM raw GROUP BY 1
     UNION ALL
-    SELECT 1, count(*) FROM v, s WHERE s.w = 0
+    SELECT 1, count(*) FROM v, s WHERE s.w = 0 HAVING count(*) > 0
 )
 SELECT CAST(g.bin AS INTEGER) AS bin, round(s.mn + (g.bin - 1) * s.w, 2) AS lower,
     round(CASE WHEN s.w = 0 THEN s.mx ELSE s.mn + g.bin * s.w END, 2) AS upper, coalesce(b.n, 0) AS count,
