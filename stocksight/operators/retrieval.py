@@ -34,8 +34,9 @@ def retrieve_top_k(vectors: DataFrame, k: int = 5, block_rows: int = 1024, id_co
     task that multiplies the two normalised blocks with NumPy and keeps only
     the top ``k`` per query, so at most ``k`` rows per query and block leave a
     task. A final per-query top-``k`` merges the blocks. Zero-length vectors
-    have no similarity and are never retrieved.
+    and missing vectors have no similarity and are never retrieved.
     """
+    vectors = vectors.filter(F.col(vec_col).isNotNull() & (F.size(vec_col) > 0))
     n = vectors.count()
     blocks = max(1, math.ceil(n / block_rows))
     base = vectors.select(

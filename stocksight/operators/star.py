@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocksight.functions import global_index, require_columns
+from stocksight.functions import first_by_order, global_index, require_columns
 
 # Personal or unused columns of the order export that the fact table leaves out.
 ORDER_DROPPED_COLUMNS = (
@@ -110,8 +110,13 @@ def drop_constant_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def distinct_orders(raw: DataFrame) -> DataFrame:
-    """Order lines with rows exported twice counted once (copies share ``order_item_id``)."""
-    return raw.dropDuplicates(["order_item_id"])
+    """Order lines with rows exported twice counted once (copies share ``order_item_id``).
+
+    A per-key ``row_number`` keeps whole rows; ``dropDuplicates`` would carry a
+    ``first()`` buffer for each of the export's ~50 columns through a sort
+    aggregate, which measured about twice as slow.
+    """
+    return first_by_order(raw, ["order_item_id"], [F.col("order_item_id")])
 
 
 def dim_customers(raw: DataFrame) -> DataFrame:
@@ -201,8 +206,8 @@ def inventory_window(partition: Sequence[str] = ("product_id",)) -> Window:
 
 
 def distinct_inventory(raw: DataFrame) -> DataFrame:
-    """Inventory snapshots with exact repeats once (copies share date, store and product)."""
-    return raw.dropDuplicates(["date", "product_id", "store_id"])
+    """Inventory snapshots with exact repeats once (copies share date, store and product, so they are equal rows)."""
+    return raw.distinct()
 
 
 def fact_inventory(
