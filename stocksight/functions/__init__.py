@@ -7,6 +7,7 @@ from stocksight.functions.columns import (
     global_index,
     md5_prefix_int,
     or_default,
+    position_in_group,
     r,
     require_columns,
     running_total,
@@ -21,6 +22,7 @@ __all__ = [
     "global_index",
     "md5_prefix_int",
     "or_default",
+    "position_in_group",
     "r",
     "require_columns",
     "running_total",

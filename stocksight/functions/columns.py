@@ -25,6 +25,7 @@ __all__ = [
     "utc_ts",
     "first_by_order",
     "running_total",
+    "position_in_group",
 ]
 
 
@@ -137,3 +138,16 @@ def running_total(df: DataFrame, order: Sequence[Column | str], value: str, name
     ).select("_pid", "_rt_off")
     out = tagged.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_rt_off") + F.col("_rt_cum"))
     return out.drop("_pid", "_mid", "_rt_cum", "_rt_off")
+
+
+def position_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str = "pos") -> DataFrame:
+    """0-based position of each row inside its ``keys`` group under ``order`` (a total order within the group).
+
+    One range-partitioned sort numbers all rows (``global_index``), so a group
+    larger than a task is spread over several tasks; the group's first index,
+    one row per group from a grouped ``min``, turns the number into a position.
+    """
+    ranked = global_index(df, [*[F.col(k) for k in keys], *order], "_gpos", start=0)
+    starts = ranked.groupBy(*keys).agg(F.min("_gpos").alias("_gstart"))
+    out = ranked.join(starts, list(keys)).withColumn(name, F.col("_gpos") - F.col("_gstart"))
+    return out.drop("_gpos", "_gstart")

@@ -348,28 +348,56 @@ def upcoming_signals(promos: DataFrame, holidays: DataFrame, as_of: dt.date, day
     return prom.unionByName(hol)
 
 
-def point_in_time_join(events: DataFrame, signals: DataFrame, keys: Sequence[str], ts: str = "event_time") -> DataFrame:
-    """As-of join: each event gets the latest signal of its keys at or before its time.
-
-    Events and signals are unioned, sorted per key by time (signals before
-    events at equal times, ties by signal id), and the last signal struct seen
-    is carried forward with ``last(ignorenulls=True)`` - one exchange, no
-    pairing of events with all earlier signals.
+def point_in_time_join(
+    events: DataFrame, signals: DataFrame, keys: Sequence[str], ts: str = "event_time", bucket_seconds: int = 86_400
+) -> DataFrame:
+    """As-of join: each event gets the latest signal of its keys at or before its time (ties: larger signal id).
+
+    Events and signals are unioned and cut into time buckets per key. Inside a
+    (key, bucket) the last signal seen is carried forward in time order
+    (signals before events at equal times). An event with no earlier signal in
+    its bucket takes the last signal of the key's earlier buckets, found by a
+    window over one summary row per (key, bucket), so no window holds more
+    than one bucket of one key however hot the key is, and no event is paired
+    with all earlier signals.
     """
-    ev = events.select(
+    sig_type = "struct<signal_value:double,signal_time:timestamp,_sid:string>"
+    bucket = F.floor(F.unix_seconds("_t") / F.lit(bucket_seconds))
+    ev = events.filter(F.col(ts).isNotNull()).select(
         *keys, F.col(ts).alias("_t"), F.lit(1).alias("_kind"), F.lit(None).cast("string").alias("_sid"),
-        F.col("event_id"), F.col("quantity"), F.lit(None).cast("struct<signal_value:double,signal_time:timestamp>").alias("_sig"),
+        F.col("event_id"), F.col("quantity"), F.lit(None).cast(sig_type).alias("_sig"),
     )
-    sg = signals.select(
+    sg = signals.filter(F.col(ts).isNotNull()).select(
         *keys, F.col(ts).alias("_t"), F.lit(0).alias("_kind"), F.col("signal_id").alias("_sid"),
         F.lit(None).cast("string").alias("event_id"), F.lit(None).cast("double").alias("quantity"),
-        F.struct(F.col("value").alias("signal_value"), F.col(ts).alias("signal_time")).alias("_sig"),
+        F.struct(F.col("value").alias("signal_value"), F.col(ts).alias("signal_time"), F.col("signal_id").alias("_sid")).alias("_sig"),
     )
-    u = ev.unionByName(sg.filter(F.col("_t").isNotNull()))
-    w = Window.partitionBy(*keys).orderBy(F.col("_t").asc_nulls_first(), "_kind", "_sid").rowsBetween(Window.unboundedPreceding, 0)
-    u = u.withColumn("_last", F.last("_sig", ignorenulls=True).over(w))
-    out = u.filter(F.col("_kind") == 1).withColumn("_last", F.when(F.col("_t").isNotNull(), F.col("_last")))
-    return out.select(
+    u = ev.unionByName(sg).withColumn("_b", bucket)
+    inside = Window.partitionBy(*keys, "_b").orderBy("_t", "_kind", F.col("_sid").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    evs = u.withColumn("_in", F.last("_sig", ignorenulls=True).over(inside)).filter(F.col("_kind") == 1)
+    per_bucket = sg.withColumn("_b", bucket).groupBy(*keys, "_b").agg(
+        F.max_by("_sig", F.struct("_t", "_sid")).alias("_bl"), F.lit(0).alias("_isev")
+    )
+    marks = evs.select(*keys, "_b").distinct().select(
+        *keys, "_b", F.lit(None).cast(sig_type).alias("_bl"), F.lit(1).alias("_isev")
+    )
+    # At equal buckets the event mark sorts first, so the frame ending one row before it sees earlier buckets only.
+    prior_w = Window.partitionBy(*keys).orderBy(F.col("_b"), F.col("_isev").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    prior = (
+        marks.unionByName(per_bucket)
+        .withColumn("_prior", F.last("_bl", ignorenulls=True).over(prior_w))
+        .filter(F.col("_isev") == 1)
+        .select(*keys, "_b", "_prior")
+    )
+    out = evs.join(prior, [*keys, "_b"], "left").withColumn("_last", F.coalesce(F.col("_in"), F.col("_prior")))
+    res = out.select(
         "event_id", *keys, F.col("_t").alias("event_time"), "quantity",
         F.col("_last.signal_value").alias("signal_value"), F.col("_last.signal_time").alias("signal_time"),
     )
+    no_time = events.filter(F.col(ts).isNull()).select(
+        "event_id", *keys, F.col(ts).alias("event_time"), "quantity",
+        F.lit(None).cast("double").alias("signal_value"), F.lit(None).cast("timestamp").alias("signal_time"),
+    )
+    return res.unionByName(no_time)

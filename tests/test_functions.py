@@ -30,3 +30,35 @@ def test_exact_quantiles_match_numpy(spark):
     for g, xs in (("a", vals), ("b", vals[:10])):
         for p in (0.25, 0.5, 0.75):
             assert abs(got[(g, p)] - np.quantile(xs, p)) < 1e-9
+
+
+def test_chunked_inventory_windows_equal_single_window(spark, data_root):
+    import os
+
+    from stocksight.operators import star
+    from stocksight.plans import common
+
+    raw = common.raw(spark, os.path.join(data_root, "sf0.01"), "store_inventory")
+    keys = ["date", "store_id", "product_id"]
+    direct = star.fact_inventory(raw).toPandas().sort_values(keys).reset_index(drop=True)
+    chunked = star.fact_inventory(raw, skew_rows=None, chunk_rows=37).toPandas().sort_values(keys).reset_index(drop=True)
+    assert list(direct.columns) == list(chunked.columns)
+    for c in ("safety_stock", "reorder_point"):
+        assert np.allclose(direct[c].astype(float), chunked[c].astype(float), rtol=1e-12, equal_nan=True)
+    assert (direct["stock_status"] == chunked["stock_status"]).all()
+
+
+def test_as_of_join_independent_of_bucket_size(spark, data_root):
+    import os
+
+    from stocksight.operators import features
+    from stocksight.plans import common
+    from stocksight.streaming import decode
+
+    log = common.raw(spark, os.path.join(data_root, "sf0.01"), "stream_messages")
+    ev = decode.events(log, "ops.inventory_events", "event_id")
+    sig = decode.events(log, "ops.demand_signals", "signal_id").filter(F.col("warehouse_id").isNotNull())
+    keys = ["sku_id", "warehouse_id"]
+    a = features.point_in_time_join(ev, sig, keys, bucket_seconds=3600).orderBy("event_id").collect()
+    b = features.point_in_time_join(ev, sig, keys, bucket_seconds=10 * 365 * 86400).orderBy("event_id").collect()
+    assert a == b and any(r.signal_value is not None for r in a)
