@@ -15,8 +15,10 @@ _HERE = Path(__file__).parent
 
 def reference_sql(name: str) -> str:
     body = (_HERE / f"{name}.sql").read_text()
-    prelude = (_HERE / "star_views.sql").read_text()
-    return prelude.rstrip().rstrip(",") + "\n" + body
+    prelude = (_HERE / "star_views.sql").read_text().rstrip().rstrip(",")
+    if "UNION ALL\n    SELECT st.supplier_id" in body or body.lstrip().startswith("-- recursive"):
+        prelude = prelude.replace("WITH\n", "WITH RECURSIVE\n", 1)
+    return prelude + "\n" + body
 
 
 def reference_names() -> list[str]:

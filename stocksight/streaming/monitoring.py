@@ -128,10 +128,10 @@ def open_alert_counts(events: DataFrame) -> DataFrame:
     kind = F.when(F.col("action") == "add", 0).otherwise(1)
     cum = running_total(ev.withColumn("_k", kind), [F.col("severity"), F.col("ts"), F.col("_k"), F.col("alert_id")], "d", "_G")
     start = cum.groupBy("severity").agg(F.min_by(F.col("_G") - F.col("d"), F.struct("ts", "_k", "alert_id")).alias("_G0"))
-    j = cum.join(start, "severity").withColumn("_S", F.col("_G") - F.col("_G0"))
+    j = cum.join(start, "severity").withColumn("_seg", F.col("_G") - F.col("_G0"))
     out = j.groupBy("severity").agg(
-        F.max_by("_S", F.struct("ts", "_k", "alert_id")).alias("_last"),
-        F.min("_S").alias("_min"),
+        F.max_by("_seg", F.struct("ts", "_k", "alert_id")).alias("_last"),
+        F.min("_seg").alias("_min"),
         F.count_if(F.col("action") == "add").alias("added"),
         F.count_if(F.col("action") == "acknowledge").alias("acknowledged"),
     )

@@ -44,7 +44,7 @@ def _normal(series: pd.Series) -> pd.Series:
                     t = t.tz_convert("UTC").tz_localize(None)
                 return t.strftime("%Y-%m-%d %H:%M:%S.%f")
             if isinstance(v, (list, tuple, np.ndarray)):
-                return tuple(v)
+                return tuple(x.item() if isinstance(x, np.generic) else x for x in v)
             if isinstance(v, dict):
                 return tuple(v.values())
             return v
