@@ -1,8 +1,9 @@
 """Descriptive statistics, correlations, histograms, outliers, drift and table profiles.
 
-All statistics use every row. Exact quantiles are taken from one distributed
-sort (``global_index``) and a per-group offset, never by collecting a group's
-values into one task.
+All statistics use every row. Exact quantiles come from a sketch that
+brackets each order statistic and a second pass over the bracket (falling
+back to one distributed sort), never from collecting a group's values into
+one task.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocksight.functions import div, global_index, r
@@ -66,13 +67,87 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] = INVENTORY_MEASURES)
     return one.select(F.explode(F.array(*cells)).alias("c")).select("c.x", "c.y", "c.r")
 
 
-def exact_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[float]) -> DataFrame:
-    """Linearly interpolated quantiles (position p * (n - 1)) of ``value`` per ``group``.
+def exact_quantiles(
+    long: DataFrame, group: str, value: str, probs: Sequence[float], accuracy: int = 10_000, with_stats: bool = False
+) -> DataFrame:
+    """Linearly interpolated quantiles (position p * (n - 1)) of ``value`` per ``group``, exact.
 
-    One global sort numbers the values; the first index of each group turns it
-    into a position inside the group; the two order statistics around each
-    position are picked by an equi-join with a small per-group target table.
+    Two passes over the data and no sort of it: a mergeable sketch
+    (``percentile_approx``, rank error about n / ``accuracy``) brackets each
+    needed order statistic; a second pass, one aggregate, counts the values
+    below each bracket and the values inside it per distinct value, and the
+    order statistic is read off the running count of the few distinct values
+    in the bracket. The per-target result (groups x probabilities rows) is
+    written once with ``checkpoint()`` and checked: if a bracket missed its
+    order statistic, the answer comes from one global sort instead
+    (``sorted_quantiles``). ``with_stats`` adds count, mean, sample deviation,
+    minimum and maximum per group from the sketch pass.
     """
+    from stocksight.session import checkpoint_dir
+
+    vals = long.select(group, value).filter(F.col(value).isNotNull())
+    margin = 4.0 / accuracy
+    grid = sorted({min(1.0, max(0.0, q)) for p in probs for q in (p - margin, p + margin)})
+    pick = {q: i for i, q in enumerate(grid)}
+    sketch = vals.groupBy(group).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx(value, grid, accuracy).alias("_a"),
+        F.avg(value).alias("_mean"),
+        F.stddev_samp(value).alias("_std"),
+        F.min(value).alias("_min"),
+        F.max(value).alias("_max"),
+    )
+    bounds = F.array(
+        *[
+            F.struct(
+                F.lit(float(p)).alias("p"),
+                F.col("_a")[pick[min(1.0, max(0.0, p - margin))]].alias("lo"),
+                F.col("_a")[pick[min(1.0, max(0.0, p + margin))]].alias("hi"),
+            )
+            for p in probs
+        ]
+    )
+    targets = sketch.select("*", F.explode(bounds).alias("t")).select("*", "t.p", "t.lo", "t.hi").drop("t", "_a")
+    pos = F.col("p") * (F.col("_n") - 1)
+    targets = targets.withColumns(
+        {"_klo": F.floor(pos).cast("long"), "_khi": F.ceil(pos).cast("long"), "_f": pos - F.floor(pos)}
+    )
+    v = F.col(value)
+    j = vals.join(targets.select(group, "p", "lo", "hi"), group)
+    inside_v = F.when((v >= F.col("lo")) & (v <= F.col("hi")), v)
+    counted = j.groupBy(group, "p", inside_v.alias("_v")).agg(
+        F.count_if(v < F.col("lo")).alias("_below"), F.count(F.lit(1)).alias("_c")
+    )
+    below = counted.groupBy(group, "p").agg(F.sum("_below").alias("_below"))
+    inside = counted.filter(F.col("_v").isNotNull())
+    run = Window.partitionBy(group, "p").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    inside = inside.withColumn("_cum", F.sum("_c").over(run)).drop("_below")
+    t = targets.join(below, [group, "p"])
+    cand = inside.join(t.select(group, "p", "_below", "_klo", "_khi"), [group, "p"])
+    # The k-th value (0-based) is the first distinct value whose running count passes k.
+    total = F.col("_below") + F.col("_cum")
+    got = cand.groupBy(group, "p").agg(
+        F.min(F.when(total > F.col("_klo"), F.col("_v"))).alias("_vlo"),
+        F.min(F.when(total > F.col("_khi"), F.col("_v"))).alias("_vhi"),
+        F.max("_cum").alias("_inside"),
+    )
+    res = t.join(got, [group, "p"], "left")
+    ok = (F.col("_below") <= F.col("_klo")) & (F.col("_below") + F.coalesce(F.col("_inside"), F.lit(0)) > F.col("_khi"))
+    q = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_f")
+    keep = [group, "p", q.alias("q")]
+    if with_stats:
+        keep += [F.col("_n").alias("count"), F.col("_mean").alias("mean"), F.col("_std").alias("std"),
+                 F.col("_min").alias("min"), F.col("_max").alias("max")]
+    checkpoint_dir(long.sparkSession)
+    res = res.select(*keep, ok.alias("_ok")).checkpoint(eager=True)
+    if res.filter(~F.col("_ok")).limit(1).count() > 0:
+        exact = sorted_quantiles(long, group, value, probs)
+        return res.drop("q", "_ok").join(exact, [group, "p"]) if with_stats else exact
+    return res.drop("_ok")
+
+
+def sorted_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles from one global sort with per-group offsets (the fallback of ``exact_quantiles``)."""
     vals = long.select(group, value).filter(F.col(value).isNotNull())
     ranked = global_index(vals, [F.col(group), F.col(value)], "_qidx", start=0)
     starts = ranked.groupBy(group).agg(F.min("_qidx").alias("_s"), F.count(F.lit(1)).alias("_n"))
@@ -93,21 +168,14 @@ def exact_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[flo
 
 
 def summary_stats(df: DataFrame, cols: Sequence[str] = INVENTORY_MEASURES) -> DataFrame:
+    """Count, mean, sample deviation, min, exact quartiles and max per measure over complete rows."""
     rows = complete_rows(df, cols)
     long = melt(rows, cols)
-    basic = long.groupBy("measure").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    qs = exact_quantiles(long, "measure", "value", (0.25, 0.5, 0.75))
-    wide = qs.groupBy("measure").pivot("p", [0.25, 0.5, 0.75]).agg(F.first("q"))
-    wide = wide.toDF("measure", "q25", "q50", "q75")
-    j = basic.join(wide, "measure", "left")
+    qs = exact_quantiles(long, "measure", "value", (0.25, 0.5, 0.75), with_stats=True)
+    wide = qs.groupBy("measure", "count", "mean", "std", "min", "max").pivot("p", [0.25, 0.5, 0.75]).agg(F.first("q"))
+    wide = wide.toDF("measure", "count", "mean", "std", "min", "max", "q25", "q50", "q75")
     order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("measure"))
-    return j.select(
+    return wide.select(
         "measure", "count", r("mean").alias("mean"), r("std").alias("std"), r("min").alias("min"),
         r("q25").alias("q25"), r("q50").alias("q50"), r("q75").alias("q75"), r("max").alias("max"),
     ).orderBy(order)
@@ -116,12 +184,10 @@ def summary_stats(df: DataFrame, cols: Sequence[str] = INVENTORY_MEASURES) -> Da
 def histogram(df: DataFrame, column: str = "units_sold", bins: int = 20) -> DataFrame:
     """Equal-width right-closed bins (the first also holds the minimum), empty bins kept, with summary statistics."""
     vals = df.select(F.col(column).cast("double").alias("x")).filter(F.col("x").isNotNull())
-    st = vals.agg(
-        F.min("x").alias("mn"), F.max("x").alias("mx"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
-        F.count(F.lit(1)).alias("n"),
+    med = exact_quantiles(vals.withColumn("_one", F.lit(0)), "_one", "x", (0.5,), with_stats=True).select(
+        F.col("q").alias("median"), F.col("min").alias("mn"), F.col("max").alias("mx"), F.col("mean"), F.col("std"), F.col("count").alias("n")
     )
-    med = exact_quantiles(vals.withColumn("_one", F.lit(0)), "_one", "x", (0.5,)).select(F.col("q").alias("median"))
-    st = st.crossJoin(med).withColumn("w", (F.col("mx") - F.col("mn")) / F.lit(float(bins)))
+    st = med.withColumn("w", (F.col("mx") - F.col("mn")) / F.lit(float(bins)))
     x, mn, w = F.col("x"), F.col("mn"), F.col("w")
     raw_idx = F.ceil((x - mn) / w)
     idx = F.least(F.lit(bins), F.greatest(F.lit(1), raw_idx))

@@ -62,3 +62,19 @@ def test_as_of_join_independent_of_bucket_size(spark, data_root):
     a = features.point_in_time_join(ev, sig, keys, bucket_seconds=3600).orderBy("event_id").collect()
     b = features.point_in_time_join(ev, sig, keys, bucket_seconds=10 * 365 * 86400).orderBy("event_id").collect()
     assert a == b and any(r.signal_value is not None for r in a)
+
+
+def test_sorted_and_sketch_quantiles_agree_with_ties(spark):
+    from stocksight.operators.stats import sorted_quantiles
+
+    rng = np.random.default_rng(5)
+    vals = np.concatenate([np.zeros(3000), rng.integers(0, 50, size=20000), rng.normal(size=5000)])
+    df = spark.createDataFrame([("g", float(x)) for x in vals] + [("h", 1.0)], "g string, x double").repartition(6)
+    probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
+    a = {(r.g, r.p): r.q for r in exact_quantiles(df, "g", "x", probs, accuracy=200).collect()}
+    b = {(r.g, r.p): r.q for r in sorted_quantiles(df, "g", "x", probs).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert abs(a[k] - b[k]) < 1e-9
+    for p in probs:
+        assert abs(a[("g", p)] - np.quantile(vals, p)) < 1e-9
