@@ -56,15 +56,40 @@ def melt(df: DataFrame, cols: Sequence[str], name: str = "measure", value: str =
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = INVENTORY_MEASURES) -> DataFrame:
-    """All ordered pairs of ``cols`` (x = y included) over complete rows, r to 4 decimals; one aggregate pass."""
+    """All ordered pairs of ``cols`` (x = y included) over complete rows, r to 4 decimals.
+
+    One aggregate pass of plain sums (count, sums, sums of products, min and
+    max), which stays inside generated code and merges partially before the
+    shuffle. Its result is one row of sufficient statistics (a fixed number of
+    values, whatever the row count); r for each pair follows from the centred
+    sums. A column whose min equals its max is constant and gets a null r,
+    decided exactly rather than from a variance rounding leaves above zero.
+    """
     rows = complete_rows(df, cols)
     pairs = list(itertools.combinations_with_replacement(cols, 2))
-    one = rows.agg(*[pearson(a, b).alias(f"{a}__{b}") for a, b in pairs])
-    cells = []
+    x = {c: F.col(c).cast("double") for c in cols}
+    stats_row = rows.agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.sum(x[c]).alias(f"s__{c}") for c in cols],
+        *[F.sum(x[a] * x[b]).alias(f"p__{a}__{b}") for a, b in pairs],
+        *[(F.min(c) == F.max(c)).alias(f"k__{c}") for c in cols],
+    ).first()
+    n = stats_row["_n"]
+
+    def centred(a: str, b: str) -> float:
+        key = f"p__{a}__{b}" if (a, b) in pairs else f"p__{b}__{a}"
+        return stats_row[key] - stats_row[f"s__{a}"] * stats_row[f"s__{b}"] / n
+
+    out = []
     for a, b in itertools.product(cols, cols):
-        key = f"{a}__{b}" if (a, b) in pairs else f"{b}__{a}"
-        cells.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), r(F.col(key), 4).alias("r")))
-    return one.select(F.explode(F.array(*cells)).alias("c")).select("c.x", "c.y", "c.r")
+        value = None
+        if n and n > 1 and not (stats_row[f"k__{a}"] or stats_row[f"k__{b}"]):
+            den = (centred(a, a) * centred(b, b)) ** 0.5
+            if den > 0:
+                value = max(-1.0, min(1.0, centred(a, b) / den))
+        out.append((a, b, value))
+    spark = df.sparkSession
+    return spark.createDataFrame(out, "x string, y string, r double").select("x", "y", r("r", 4).alias("r"))
 
 
 def exact_quantiles(
