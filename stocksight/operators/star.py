@@ -214,6 +214,21 @@ def distinct_inventory(raw: DataFrame) -> DataFrame:
 SKEW_ROWS = 2_000_000
 CHUNK_ROWS = 500_000
 
+# Largest group size per (application, input files, keys): the input decides it, so it is counted once per session.
+_LARGEST_GROUP: dict[tuple, int] = {}
+
+
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows in the largest ``keys`` group (one grouped count, reading only the key columns)."""
+    files = tuple(sorted(df.inputFiles()))
+    memo = (df.sparkSession.sparkContext.applicationId, files, tuple(keys)) if files else None
+    if memo is not None and memo in _LARGEST_GROUP:
+        return _LARGEST_GROUP[memo]
+    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if memo is not None:
+        _LARGEST_GROUP[memo] = largest
+    return largest
+
 
 def fact_inventory(
     raw: DataFrame,
@@ -238,8 +253,7 @@ def fact_inventory(
     require_columns(raw, ["date", "store_id", "product_id", "units_sold", "inventory_level"], "inventory")
     chunked = skew_rows is None
     if not chunked:
-        largest = raw.groupBy(*partition).count().agg(F.max("count")).first()[0]
-        chunked = largest is not None and largest > skew_rows
+        chunked = largest_group(raw, list(partition)) > skew_rows
     if chunked:
         inv = distinct_inventory(raw)
         inv = inv.withColumn("date", F.to_date("date", "yyyy-MM-dd").cast("timestamp_ntz"))
