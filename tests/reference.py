@@ -43,10 +43,12 @@ def _normal(series: pd.Series) -> pd.Series:
                 if t.tzinfo is not None:
                     t = t.tz_convert("UTC").tz_localize(None)
                 return t.strftime("%Y-%m-%d %H:%M:%S.%f")
+            if hasattr(v, "asDict"):
+                return tuple(sorted(v.asDict().items()))
+            if isinstance(v, dict):
+                return tuple(sorted(v.items()))
             if isinstance(v, (list, tuple, np.ndarray)):
                 return tuple(x.item() if isinstance(x, np.generic) else x for x in v)
-            if isinstance(v, dict):
-                return tuple(v.values())
             return v
         out = series.map(conv)
         if out.map(lambda v: v is None or isinstance(v, (int, float))).all() and out.map(lambda v: isinstance(v, float)).any():
