@@ -249,6 +249,10 @@ def local_surrogate(
 ) -> DataFrame:
     """Per explained row: intercept, weighted R^2 and the ``k`` strongest quartile conditions of a local linear fit.
 
+    A condition names the background quartile the row's value falls in, for
+    example ``12 < lag_7 <= 20``; its weight is the fitted effect of staying
+    in that quartile.
+
     Each explained row gets ``samples`` perturbed copies; every feature of a
     copy keeps the row's value or takes the median of a random quartile of the
     background (chosen by a hash of row, copy and feature). The copies are
@@ -275,7 +279,19 @@ def local_surrogate(
         return F.when(v <= edges[0], 0).when(v <= edges[1], 1).when(v <= edges[2], 2).otherwise(3)
 
     same = {c: (quart(F.col(c), F.col(f"{c}__edges")) == quart(F.col(f"{c}__orig"), F.col(f"{c}__edges"))).cast("double") for c in names}
-    scored = model.transform(pert.withColumn("store_id", F.col("store_id")))
+
+    def condition(c: str) -> F.Column:
+        e = F.col(f"{c}__edges")
+        q = quart(F.col(c), e)
+        return (
+            F.when(q == 0, F.format_string("%s <= %.4g", F.lit(c), e[0]))
+            .when(q == 1, F.format_string("%.4g < %s <= %.4g", e[0], F.lit(c), e[1]))
+            .when(q == 2, F.format_string("%.4g < %s <= %.4g", e[1], F.lit(c), e[2]))
+            .otherwise(F.format_string("%s > %.4g", F.lit(c), e[2]))
+        )
+
+    conds = base.select("_rid", F.array(*[condition(c) for c in names]).alias("_conds"))
+    scored = model.transform(pert)
     z = scored.select(*keys, "_rid", "_s", "prediction", *[same[c].alias(f"z_{c}") for c in names])
     nf = len(names)
 
@@ -285,30 +301,37 @@ def local_surrogate(
         d = np.sqrt(((1 - Z) ** 2).sum(axis=1))
         width = 0.75 * np.sqrt(nf)
         w = np.exp(-(d ** 2) / width ** 2)
-        X = np.column_stack([np.ones(len(Z)), Z])
+        varying = Z.std(axis=0) > 0
+        X = np.column_stack([np.ones(len(Z)), Z[:, varying]])
         lam = 1e-3
         A = X.T @ (X * w[:, None]) + lam * np.eye(X.shape[1])
-        b = X.T @ (w * y)
-        coef = np.linalg.solve(A, b)
-        fitted = X @ coef
+        coef_v = np.linalg.solve(A, X.T @ (w * y))
+        coef = np.zeros(nf)
+        coef[varying] = coef_v[1:]
+        fitted = X @ coef_v
         ybar = np.average(y, weights=w)
         ss_res = np.sum(w * (y - fitted) ** 2)
         ss_tot = np.sum(w * (y - ybar) ** 2)
         r2 = 1 - ss_res / ss_tot if ss_tot > 0 else 0.0
-        order = np.argsort(-np.abs(coef[1:]), kind="stable")[:k]
+        order = [int(i) for i in np.argsort(-np.abs(coef), kind="stable")[:k] if varying[i]]
         first = pdf.iloc[0]
         return pd.DataFrame(
             {
                 **{c: [first[c]] for c in keys},
-                "intercept": [float(coef[0])],
+                "_rid": [first["_rid"]],
+                "intercept": [float(coef_v[0])],
                 "score": [float(r2)],
-                "conditions": [[f"{names[i]} in its quartile" for i in order]],
-                "weights": [[float(coef[1 + i]) for i in order]],
+                "_top": [order],
+                "weights": [[float(coef[i]) for i in order]],
             }
         )
 
-    schema = "store_id string, product_id string, date date, intercept double, score double, conditions array<string>, weights array<double>"
-    return z.groupBy("_rid").applyInPandas(fit, schema)
+    fit_schema = "store_id string, product_id string, date date, _rid string, intercept double, score double, _top array<int>, weights array<double>"
+    fits = z.groupBy("_rid").applyInPandas(fit, fit_schema).join(conds, "_rid")
+    conditions = F.transform("_top", lambda i: F.element_at(F.col("_conds"), i + 1))
+    return fits.select(*keys, "intercept", "score", conditions.alias("conditions"), "weights")
+
+
 
 
 # ---------------------------------------------------------------- sequence and quantile models

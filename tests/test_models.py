@@ -80,3 +80,14 @@ def test_importances_sum_to_one(spark, sf001_root):
     assert imp.sum() == pytest.approx(1.0) and (imp >= 0).all()
     top = model_plans.model_importance(spark, sf001_root).collect()
     assert [r.rank for r in top] == list(range(1, len(top) + 1))
+
+
+def test_local_surrogate_shape(spark, sf001_root):
+    rows = model_plans.local_surrogate(spark, sf001_root).collect()
+    held_out = model_plans.boosted_forecast(spark, sf001_root).count()
+    assert len(rows) == held_out
+    for r in rows:
+        assert len(r.conditions) == len(r.weights) <= 10
+        mags = [abs(w) for w in r.weights]
+        assert mags == sorted(mags, reverse=True)
+        assert r.score <= 1.0 + 1e-9
