@@ -36,7 +36,7 @@ ORDER_DROPPED_COLUMNS = (
 CUSTOMER_ATTRS = ("customer_segment", "customer_city", "customer_state", "customer_country")
 
 # Supplier grading sheet headers, in sheet order, and their dimension names.
-SURVEY_RENAMES = (
+SHEET_RENAMES = (
     ("supplier", "supplier_id"),
     ("quality", "quality_score"),
     ("quantity", "quantity_score"),
@@ -340,7 +340,7 @@ def dim_suppliers(survey: DataFrame) -> tuple[DataFrame, DataFrame]:
     quarantined. The min and max of the raw score are one aggregated row,
     broadcast to every supplier.
     """
-    renamed = survey.select(*[F.col(a).alias(b) for a, b in SURVEY_RENAMES]).distinct()
+    renamed = survey.select(*[F.col(a).alias(b) for a, b in SHEET_RENAMES]).distinct()
     counted = renamed.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("supplier_id")))
     quarantined = counted.filter("_n > 1").drop("_n")
     kept = counted.filter("_n = 1").drop("_n")
