@@ -74,21 +74,7 @@ def demand_sensing(signals: DataFrame, window: str = "15 minutes", baseline_days
     s = signals.filter(F.col("event_time").isNotNull() & F.col("sku_id").isNotNull())
     per = s.groupBy("sku_id", F.window("event_time", window).alias("w")).agg(F.sum("value").alias("demand"))
     per = per.select("sku_id", F.col("w.start").alias("window_start"), "demand")
-    slots = baseline_days * 24 * 4
-    secs = F.unix_seconds("window_start")
-    w = Window.partitionBy("sku_id").orderBy(secs).rangeBetween(-baseline_days * 86400, -1)
-    per = per.withColumn("baseline", F.coalesce(F.sum("demand").over(w), F.lit(0.0)) / F.lit(float(slots)))
-    dev = div(F.lit(100.0) * (F.col("demand") - F.col("baseline")), F.col("baseline"))
-    per = per.withColumn("deviation_pct", dev)
-    return per.select(
-        "sku_id",
-        "window_start",
-        "demand",
-        "baseline",
-        "deviation_pct",
-        F.coalesce(F.abs(F.col("deviation_pct")) > threshold, F.lit(False)).alias("flagged"),
-        F.when(F.col("demand") > F.col("baseline"), "spike").otherwise("drop").alias("direction"),
-    )
+    return sense_windows(per, baseline_days, threshold)
 
 
 def demand_spike_alerts(sensed: DataFrame) -> DataFrame:
@@ -203,3 +189,54 @@ def publish_once(messages: DataFrame, already: DataFrame | None) -> DataFrame:
     if already is None:
         return messages
     return messages.join(already.select("key").distinct(), "key", "left_anti").select(*messages.columns)
+
+
+def demand_windows_stream(raw_stream: DataFrame, out_path: str, checkpoint: str, lateness: str = "48 hours", available_now: bool = True):
+    """Stream the 15-minute demand sums per SKU into a window table; signals up to ``lateness`` late still count.
+
+    The log is de-duplicated by (topic, partition, offset) and signals by id
+    in state; the windowed sums run in update mode under a watermark on the
+    signal time, so window state is dropped once it can no longer change.
+    Every micro-batch writes its updated windows under its batch id, and
+    ``read_demand_windows`` keeps the latest value per window, so the table
+    equals summing all signals at once.
+    """
+    deduped = raw_stream.dropDuplicates(decode.LOG_KEY)
+    sig = decode.payload_fields(decode.decode(deduped), "ops.demand_signals").filter(
+        F.col("signal_id").isNotNull() & F.col("event_time").isNotNull() & F.col("sku_id").isNotNull()
+    )
+    sig = sig.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["signal_id"])
+    sums = sig.groupBy("sku_id", F.window("event_time", "15 minutes").alias("w")).agg(F.sum("value").alias("demand"))
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.select("sku_id", F.col("w.start").alias("window_start"), "demand", F.lit(batch_id).alias("batch_id")).write.mode(
+            "overwrite"
+        ).parquet(f"{out_path.rstrip('/')}/batch={batch_id}")
+
+    writer = sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="15 minutes")
+    return writer.start()
+
+
+def read_demand_windows(spark, out_path: str) -> DataFrame:
+    """The window table: the latest written sum per (SKU, window)."""
+    rows = spark.read.parquet(out_path)
+    w = Window.partitionBy("sku_id", "window_start").orderBy(F.desc("batch_id"))
+    return rows.withColumn("_r", F.row_number().over(w)).filter("_r = 1").select("sku_id", "window_start", "demand")
+
+
+def sense_windows(per: DataFrame, baseline_days: int = 30, threshold: float = 15.0) -> DataFrame:
+    """Deviation of each SKU window from the trailing baseline of the SKU's earlier windows."""
+    slots = baseline_days * 24 * 4
+    w = Window.partitionBy("sku_id").orderBy(F.unix_seconds("window_start")).rangeBetween(-baseline_days * 86400, -1)
+    per = per.withColumn("baseline", F.coalesce(F.sum("demand").over(w), F.lit(0.0)) / F.lit(float(slots)))
+    per = per.withColumn("deviation_pct", div(F.lit(100.0) * (F.col("demand") - F.col("baseline")), F.col("baseline")))
+    return per.select(
+        "sku_id",
+        "window_start",
+        "demand",
+        "baseline",
+        "deviation_pct",
+        F.coalesce(F.abs(F.col("deviation_pct")) > threshold, F.lit(False)).alias("flagged"),
+        F.when(F.col("demand") > F.col("baseline"), "spike").otherwise("drop").alias("direction"),
+    )
