@@ -240,3 +240,22 @@ def sense_windows(per: DataFrame, baseline_days: int = 30, threshold: float = 15
         F.coalesce(F.abs(F.col("deviation_pct")) > threshold, F.lit(False)).alias("flagged"),
         F.when(F.col("demand") > F.col("baseline"), "spike").otherwise("drop").alias("direction"),
     )
+
+
+def event_rates_job(raw_stream: DataFrame, out_path: str, checkpoint: str, lateness: str = "10 minutes", available_now: bool = True):
+    """Run ``event_rates_stream`` in update mode; each micro-batch writes its changed windows under its batch id."""
+    rates = event_rates_stream(raw_stream, lateness)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch={batch_id}")
+
+    writer = rates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_event_rates(spark, out_path: str) -> DataFrame:
+    """The latest written rates per (topic, window)."""
+    rows = spark.read.parquet(out_path)
+    w = Window.partitionBy("topic", "window_start").orderBy(F.desc("batch_id"))
+    return rows.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "batch_id", "batch")
