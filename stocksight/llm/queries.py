@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocksight.llm import decontaminate, lines, near_duplicates, packing, passages, quality, secrets
+from stocksight.llm import decontaminate, language_model, lines, near_duplicates, packing, passages, quality, secrets
 from stocksight.sources.tables import read_table
 
 #: Rank file in the tokenizer folder.
@@ -60,3 +60,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Secrets found in each document."""
     return secrets.secret_report(read_table(spark, root, "documents"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log score of each document under the corpus's bigram model."""
+    return language_model.score_documents(read_table(spark, root, "documents"))
