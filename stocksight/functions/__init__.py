@@ -7,7 +7,6 @@ from stocksight.functions.columns import (
     global_index,
     md5_prefix_int,
     or_default,
-    position_in_group,
     r,
     require_columns,
     running_total,
@@ -22,7 +21,6 @@ __all__ = [
     "global_index",
     "md5_prefix_int",
     "or_default",
-    "position_in_group",
     "r",
     "require_columns",
     "running_total",

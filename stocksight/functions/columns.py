@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocksight.session import checkpoint_dir
+
 __all__ = [
     "col_or",
     "div",
@@ -25,7 +27,6 @@ __all__ = [
     "utc_ts",
     "first_by_order",
     "running_total",
-    "position_in_group",
 ]
 
 
@@ -88,6 +89,16 @@ def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
+def _sorted_once(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``df`` sorted and tagged with partition and row ids, written to the checkpoint folder.
+
+    Rows and per-partition totals must come from the same copy: planned twice,
+    the sort may cut its partitions elsewhere.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.orderBy(*order).withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}).checkpoint()
+
+
 def global_index(df: DataFrame, order: Sequence[Column | str], name: str = "index", start: int = 1) -> DataFrame:
     """Number all rows ``start, start + 1, ...`` in ``order`` without one-task windows.
 
@@ -97,11 +108,7 @@ def global_index(df: DataFrame, order: Sequence[Column | str], name: str = "inde
     and a per-partition count - one row per partition, so its size is bounded
     by the partition count - gives each partition its offset.
     """
-    tagged = (
-        df.orderBy(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
+    tagged = _sorted_once(df, order)
     tagged = tagged.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
@@ -124,11 +131,7 @@ def running_total(df: DataFrame, order: Sequence[Column | str], value: str, name
     inside each partition (one task per partition), and the totals of the
     earlier partitions - one row per partition - added as an offset.
     """
-    tagged = (
-        df.orderBy(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
+    tagged = _sorted_once(df, order)
     inner = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
     tagged = tagged.withColumn("_rt_cum", F.sum(value).over(inner))
     totals = tagged.groupBy("_pid").agg(F.sum(value).alias("_rt_t"))
@@ -138,16 +141,3 @@ def running_total(df: DataFrame, order: Sequence[Column | str], value: str, name
     ).select("_pid", "_rt_off")
     out = tagged.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_rt_off") + F.col("_rt_cum"))
     return out.drop("_pid", "_mid", "_rt_cum", "_rt_off")
-
-
-def position_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str = "pos") -> DataFrame:
-    """0-based position of each row inside its ``keys`` group under ``order`` (a total order within the group).
-
-    One range-partitioned sort numbers all rows (``global_index``), so a group
-    larger than a task is spread over several tasks; the group's first index,
-    one row per group from a grouped ``min``, turns the number into a position.
-    """
-    ranked = global_index(df, [*[F.col(k) for k in keys], *order], "_gpos", start=0)
-    starts = ranked.groupBy(*keys).agg(F.min("_gpos").alias("_gstart"))
-    out = ranked.join(starts, list(keys)).withColumn(name, F.col("_gpos") - F.col("_gstart"))
-    return out.drop("_gpos", "_gstart")

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocksight.functions import first_by_order, global_index, position_in_group, require_columns
+from stocksight.functions import first_by_order, global_index, require_columns
 
 # Personal or unused columns of the order export that the fact table leaves out.
 ORDER_DROPPED_COLUMNS = (
@@ -210,67 +210,33 @@ def distinct_inventory(raw: DataFrame) -> DataFrame:
     return raw.distinct()
 
 
-# A product with more rows than this takes the chunked window path.
-SKEW_ROWS = 2_000_000
-CHUNK_ROWS = 500_000
-
-# Largest group size per (application, input files, keys): the input decides it, so it is counted once per session.
-_LARGEST_GROUP: dict[tuple, int] = {}
-
-
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows in the largest ``keys`` group (one grouped count, reading only the key columns)."""
-    files = tuple(sorted(df.inputFiles()))
-    memo = (df.sparkSession.sparkContext.applicationId, files, tuple(keys)) if files else None
-    if memo is not None and memo in _LARGEST_GROUP:
-        return _LARGEST_GROUP[memo]
-    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if memo is not None:
-        _LARGEST_GROUP[memo] = largest
-    return largest
-
-
 def fact_inventory(
     raw: DataFrame,
     window_rows: int = 14,
     z: float = 1.65,
     lead_days: int = 7,
     partition: Sequence[str] = ("product_id",),
-    skew_rows: int | None = SKEW_ROWS,
-    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Daily snapshots with calendar fields, rolling safety stock, reorder point and status.
 
-    The windows run per product in (date, store) order. One grouped count of
-    the largest product decides the plan: normally the rows are hash-partitioned
-    on ``product_id`` once and the de-duplication and both window frames reuse
-    that partitioning (one exchange). When a product holds more than
-    ``skew_rows`` rows, positions come from one distributed sort and the
-    windows run over fixed-size chunks of a product (see ``_chunked_windows``),
-    so no task holds a whole hot product. ``skew_rows=None`` always takes the
-    chunked path; both paths give the same values.
+    The windows run per product in (date, store) order. The rows are
+    hash-partitioned on ``product_id`` once, and the de-duplication and both
+    window frames reuse that partitioning. A product's rows pass through one
+    task as a stream that spills to disk.
     """
     require_columns(raw, ["date", "store_id", "product_id", "units_sold", "inventory_level"], "inventory")
-    chunked = skew_rows is None
-    if not chunked:
-        chunked = largest_group(raw, list(partition)) > skew_rows
-    if chunked:
-        inv = distinct_inventory(raw)
-        inv = inv.withColumn("date", F.to_date("date", "yyyy-MM-dd").cast("timestamp_ntz"))
-        inv = _chunked_windows(inv, list(partition), window_rows, chunk_rows)
-    else:
-        inv = distinct_inventory(raw.repartition(*partition))
-        inv = inv.withColumn("date", F.to_date("date", "yyyy-MM-dd").cast("timestamp_ntz"))
-        w = inventory_window(partition)
-        rolling = w.rowsBetween(-(window_rows - 1), 0)
-        expanding = w.rowsBetween(Window.unboundedPreceding, 0)
-        inv = inv.withColumns(
-            {
-                "_m": F.avg("units_sold").over(rolling),
-                "_sd": F.stddev_samp("units_sold").over(rolling),
-                "_cm": F.avg("units_sold").over(expanding),
-            }
-        )
+    inv = distinct_inventory(raw.repartition(*partition))
+    inv = inv.withColumn("date", F.to_date("date", "yyyy-MM-dd").cast("timestamp_ntz"))
+    w = inventory_window(partition)
+    rolling = w.rowsBetween(-(window_rows - 1), 0)
+    expanding = w.rowsBetween(Window.unboundedPreceding, 0)
+    inv = inv.withColumns(
+        {
+            "_m": F.avg("units_sold").over(rolling),
+            "_sd": F.stddev_samp("units_sold").over(rolling),
+            "_cm": F.avg("units_sold").over(expanding),
+        }
+    )
     level = F.col("inventory_level")
     inv = inv.withColumns(
         {
@@ -290,49 +256,6 @@ def fact_inventory(
     return inv.select(*[c for c in FACT_INVENTORY_COLUMNS if c in inv.columns], *extra)
 
 
-def _chunked_windows(inv: DataFrame, keys: list[str], window_rows: int, chunk_rows: int) -> DataFrame:
-    """Rolling and expanding statistics of ``units_sold`` per product over bounded chunks.
-
-    Rows get their position in the product from one distributed sort. The
-    rolling frame runs per (product, chunk) over the chunk plus a halo of the
-    previous chunk's last ``window_rows - 1`` rows, so every frame is complete;
-    the expanding mean adds, to a running sum inside the chunk, the totals of
-    the product's earlier chunks (one row per chunk). Sums of integer units
-    are exact, so the values equal the single-window plan.
-    """
-    halo = window_rows - 1
-    pos = position_in_group(inv, keys, [F.col("date"), F.col("store_id")], "_pos")
-    pos = pos.withColumn("_chunk", F.floor(F.col("_pos") / chunk_rows).cast("long"))
-    spill = pos.filter((F.col("_pos") % chunk_rows) >= chunk_rows - halo).withColumn("_chunk", F.col("_chunk") + 1)
-    framed = pos.withColumn("_own", F.lit(True)).unionByName(spill.withColumn("_own", F.lit(False)))
-    w = Window.partitionBy(*keys, "_chunk").orderBy("_pos")
-    rolling = w.rowsBetween(-halo, 0)
-    framed = framed.withColumns(
-        {"_m": F.avg("units_sold").over(rolling), "_sd": F.stddev_samp("units_sold").over(rolling)}
-    ).filter("_own")
-    inside = w.rowsBetween(Window.unboundedPreceding, 0)
-    framed = framed.withColumns(
-        {"_cs": F.sum("units_sold").over(inside), "_cn": F.count("units_sold").over(inside)}
-    )
-    totals = pos.groupBy(*keys, "_chunk").agg(F.sum("units_sold").alias("_ts"), F.count("units_sold").alias("_tn"))
-    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(
-        *keys, "_chunk",
-        F.coalesce(F.sum("_ts").over(before), F.lit(0)).alias("_ps"),
-        F.coalesce(F.sum("_tn").over(before), F.lit(0)).alias("_pn"),
-    )
-    j = framed.join(totals, [*keys, "_chunk"])
-    total_n = F.col("_cn") + F.col("_pn")
-    j = j.withColumn("_cm", F.when(total_n > 0, (F.coalesce(F.col("_cs"), F.lit(0)) + F.col("_ps")) / total_n))
-    return j.drop("_pos", "_chunk", "_own", "_cs", "_cn", "_ps", "_pn")
-
-
-def forward_fill(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Carry the last non-null value forward per key in order; leading nulls stay."""
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in cols})
-
-
 def dim_suppliers(survey: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Renamed grading sheet with an overall score scaled 0-100, and the quarantined suppliers.
 

@@ -3,6 +3,7 @@
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+import pytest
 from pyspark.sql import functions as F
 
 from stocksight.functions import global_index, running_total
@@ -32,20 +33,20 @@ def test_exact_quantiles_match_numpy(spark):
             assert abs(got[(g, p)] - np.quantile(xs, p)) < 1e-9
 
 
-def test_chunked_inventory_windows_equal_single_window(spark, data_root):
-    import os
-
-    from stocksight.operators import star
-    from stocksight.plans import common
-
-    raw = common.raw(spark, os.path.join(data_root, "sf0.01"), "store_inventory")
-    keys = ["date", "store_id", "product_id"]
-    direct = star.fact_inventory(raw).toPandas().sort_values(keys).reset_index(drop=True)
-    chunked = star.fact_inventory(raw, skew_rows=None, chunk_rows=37).toPandas().sort_values(keys).reset_index(drop=True)
-    assert list(direct.columns) == list(chunked.columns)
-    for c in ("safety_stock", "reorder_point"):
-        assert np.allclose(direct[c].astype(float), chunked[c].astype(float), rtol=1e-12, equal_nan=True)
-    assert (direct["stock_status"] == chunked["stock_status"]).all()
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_numbering_is_complete_when_the_sort_spans_many_partitions(spark, coalesce):
+    rows = spark.range(1_000_000).selectExpr("xxhash64(id) AS v", "id % 7 AS x", "repeat('ab', 20) AS wide")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", 200)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    try:
+        numbered = global_index(rows, ["v"], "n").selectExpr("count(*)", "count(DISTINCT n)", "min(n)", "max(n)").first()
+        summed = running_total(rows, ["v"], "x", "total").selectExpr("count(*)", "max(total)").first()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert tuple(numbered) == (1_000_000, 1_000_000, 1, 1_000_000)
+    assert tuple(summed) == (1_000_000, sum(i % 7 for i in range(1_000_000)))
 
 
 def test_as_of_join_independent_of_bucket_size(spark, data_root):
