@@ -11,6 +11,7 @@ is confirmed on the full shingle sets.
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections.abc import Iterable, Iterator
 
@@ -117,8 +118,8 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(run, pairs.select("a", "b").schema)
 
 
-def _alike(key: dict[str, np.ndarray], compared: int) -> Iterator[np.ndarray]:
-    """Pairs of one region's rows that look alike and are in different components.
+def _alike(key: dict[str, np.ndarray], compared: int, most: int | None) -> Iterator[np.ndarray]:
+    """Pairs of one region's rows that look alike and are in different components; ``most`` per row, the most alike.
 
     Rows before ``compared`` have been compared with each other already. The
     largest component is never compared with itself, so a region that is
@@ -133,13 +134,15 @@ def _alike(key: dict[str, np.ndarray], compared: int) -> Iterator[np.ndarray]:
         if k < compared:
             other[:compared] = False
         other = np.flatnonzero(other)
-        other = other[(key["marks"][other] == key["marks"][k]).mean(1) >= LIKELY]
+        equal = (key["marks"][other] == key["marks"][k]).mean(1)
+        likely = np.flatnonzero(equal >= LIKELY)
+        other = other[likely if most is None else likely[np.argsort(-equal[likely], kind="stable")[:most]]]
         if len(other):
             x, y = key["doc_id"][other], key["doc_id"][k]
             yield np.column_stack([np.maximum(x, y), np.minimum(x, y)])
 
 
-def _candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _candidates(batches: Iterable[pa.RecordBatch], most: int | None) -> Iterator[pa.RecordBatch]:
     """``_alike`` for every region of rows sorted by region and label, with at most a few stretches in memory."""
     held: dict[str, np.ndarray] | None = None
     compared = 0
@@ -155,11 +158,11 @@ def _candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batch is None:
             cuts.append(len(held["key"]))
         for begin, end in itertools.pairwise(cuts):
-            found += _alike({c: x[begin:end] for c, x in held.items()}, compared)
+            found += _alike({c: x[begin:end] for c, x in held.items()}, compared, most)
             compared = 0
         held = {c: x[cuts[-1] :] for c, x in held.items()}
         if len(held["key"]) >= 2 * STRETCH:
-            found += _alike(held, compared)
+            found += _alike(held, compared, most)
             held, compared = {c: x[-STRETCH:] for c, x in held.items()}, STRETCH
         pairs = np.concatenate([np.empty((0, 2), np.int64), *found])
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
@@ -194,13 +197,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     neighbours = places.filter("before is not null").groupBy(F.greatest("doc_id", "before").alias("a"), F.least("doc_id", "before").alias("b")).count()
     best = Window.partitionBy("a").orderBy(F.desc("count"), "b")
     links = confirm(neighbours.withColumn("rank", F.row_number().over(best)).filter("rank <= 2"), texts, size, percent).checkpoint()
-    found = components(links)
-    placed = places.select("key", "label", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
     marks = sets.select("doc_id", F.array(*(F.col("labels")[t] for t in range(0, TREES, 2))).alias("marks"))
-    rows = placed.join(apart, "key").join(marks, "doc_id").select("key", "label", "doc_id", "component", "marks")
-    pairs = rows.repartition("key").sortWithinPartitions("key", "label", "doc_id").mapInArrow(_candidates, "a long, b long").distinct().checkpoint()
-    found = components(links.union(confirm(pairs, texts, size, percent)))
+    # The most alike pairs join nearly all of a large group; the last turn tries every pair that is still apart.
+    for most in (2, None):
+        found = components(links).withColumnRenamed("node", "doc_id")
+        placed = places.select("key", "label", "doc_id").join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
+        rows = placed.join(apart, "key").join(marks, "doc_id").select("key", "label", "doc_id", "component", "marks")
+        ordered = rows.repartition("key").sortWithinPartitions("key", "label", "doc_id")
+        pairs = ordered.mapInArrow(functools.partial(_candidates, most=most), "a long, b long").distinct().checkpoint()
+        links = links.union(confirm(pairs, texts, size, percent)).checkpoint()
+    found = components(links)
 
     standing = sets.select("d1", "d2", F.col("doc_id").alias("node")).join(found, "node", "left").select("d1", "d2", F.coalesce("component", "node").alias("component"))
     component = F.coalesce("component", "doc_id")
