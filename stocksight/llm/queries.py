@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocksight.llm import decontaminate, language_model, lines, near_duplicates, packing, passages, quality, secrets
+from stocksight.llm import decontaminate, language_model, lines, near_duplicates, packing, passages, quality, secrets, substrings
 from stocksight.sources.tables import read_table
 
 #: Rank file in the tokenizer folder.
@@ -65,3 +65,8 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log score of each document under the corpus's bigram model."""
     return language_model.score_documents(read_table(spark, root, "documents"))
+
+
+def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of each document that a 50-byte string of an earlier document covers."""
+    return substrings.repeated_bytes_report(read_table(spark, root, "documents"))
