@@ -22,6 +22,11 @@ def small(table: DataFrame, numbers: Column | None = None) -> DataFrame:
     return F.broadcast(table) if held <= BROADCAST_NUMBERS else table
 
 
+def few(table: DataFrame) -> DataFrame:
+    """A table of links in no more parts than the cluster has cores: many near-empty files cost more than the rows."""
+    return table.coalesce(table.sparkSession.sparkContext.defaultParallelism)
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest id reachable from each linked id: columns ``node``, ``component``.
 
@@ -35,7 +40,8 @@ def components(links: DataFrame) -> DataFrame:
     """
     checkpoint_dir(links.sparkSession)
     a, b = (F.col(c) for c in links.columns[:2])
-    edges = links.filter(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component")).distinct().checkpoint()
+    edges = links.filter(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component"))
+    edges = few(few(edges).distinct()).checkpoint()
     state = None
     while True:
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))).first()
@@ -44,7 +50,9 @@ def components(links: DataFrame) -> DataFrame:
         state = now
         both = edges.union(edges.select(F.col("component"), F.col("node")))
         least = both.groupBy("node").agg(F.min("component").alias("low"))
-        larger = both.join(least, "node").filter("component > node").select(F.col("component").alias("node"), F.least("node", "low").alias("component")).distinct()
+        larger = both.join(least, "node").filter("component > node").select(F.col("component").alias("node"), F.least("node", "low").alias("component"))
+        larger = few(few(larger).distinct())
         least = larger.groupBy("node").agg(F.min("component").alias("low"))
-        smaller = larger.join(least, "node")
-        edges = smaller.select("node", F.col("low").alias("component")).union(smaller.filter("component > low").select("component", "low")).distinct().checkpoint()
+        ends = F.when(F.col("component") > F.col("low"), F.array("node", "component")).otherwise(F.array("node"))
+        smaller = larger.join(least, "node").select(F.explode(ends).alias("node"), F.col("low").alias("component"))
+        edges = few(few(smaller).distinct()).checkpoint()

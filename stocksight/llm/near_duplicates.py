@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stocksight.llm.graph import components, small
+from stocksight.llm.graph import components, few, small
 from stocksight.llm.text import SPACED, mix, ngram_hashes, slices, word_hashes
 from stocksight.session import checkpoint_dir
 
@@ -191,22 +191,24 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     order = Window.partitionBy("key").orderBy("label", "doc_id")
     places = places.withColumns({"before": F.lag("doc_id").over(order), "after": F.lead("doc_id").over(order)})
     places = places.filter("before is not null or after is not null").drop("after").checkpoint()
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(small(places.select("doc_id").distinct().checkpoint()), "doc_id", "left_semi").checkpoint()
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(small(few(places.select("doc_id").distinct()).checkpoint()), "doc_id", "left_semi")
+    texts = few(texts).checkpoint()
 
     # First the two neighbours that most orders agree on, then what is left apart.
     neighbours = places.filter("before is not null").groupBy(F.greatest("doc_id", "before").alias("a"), F.least("doc_id", "before").alias("b")).count()
     best = Window.partitionBy("a").orderBy(F.desc("count"), "b")
-    links = confirm(neighbours.withColumn("rank", F.row_number().over(best)).filter("rank <= 2"), texts, size, percent).checkpoint()
+    links = few(confirm(few(neighbours.withColumn("rank", F.row_number().over(best)).filter("rank <= 2")), texts, size, percent)).checkpoint()
     marks = sets.select("doc_id", F.array(*(F.col("labels")[t] for t in range(0, TREES, 2))).alias("marks"))
     # The most alike pairs join nearly all of a large group; the last turn tries every pair that is still apart.
     for most in (2, None):
         found = components(links).withColumnRenamed("node", "doc_id")
         placed = places.select("key", "label", "doc_id").join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
-        rows = placed.join(apart, "key").join(marks, "doc_id").select("key", "label", "doc_id", "component", "marks")
+        rows = few(placed).join(apart, "key").join(marks, "doc_id").select("key", "label", "doc_id", "component", "marks")
         ordered = rows.repartition("key").sortWithinPartitions("key", "label", "doc_id")
-        pairs = ordered.mapInArrow(functools.partial(_candidates, most=most), "a long, b long").distinct().checkpoint()
-        links = links.union(confirm(pairs, texts, size, percent)).checkpoint()
+        pairs = ordered.mapInArrow(functools.partial(_candidates, most=most), "a long, b long")
+        pairs = few(few(pairs).distinct()).checkpoint()
+        links = few(links.union(confirm(pairs, texts, size, percent))).checkpoint()
     found = components(links)
 
     standing = sets.select("d1", "d2", F.col("doc_id").alias("node")).join(found, "node", "left").select("d1", "d2", F.coalesce("component", "node").alias("component"))

@@ -161,14 +161,14 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     return grow_trees(x, found.column("label").to_numpy())
 
 
-def score_quality(docs: DataFrame, trees: Trees) -> DataFrame:
-    """``docs`` with a ``quality_score`` column from 0 to 1; higher means that label 1 is likelier.
+def score_quality(docs: DataFrame, trees: Trees, name: str = "quality_score") -> DataFrame:
+    """``docs`` with a column ``name`` from 0 to 1; higher means that label 1 is likelier.
 
     Only the text decides; null texts count as empty. All columns and rows
     stay; a column that had the name before is replaced.
     """
-    docs = docs.drop("quality_score")
-    schema = T.StructType([*docs.schema.fields, T.StructField("quality_score", T.DoubleType())])
+    docs = docs.drop(name)
+    schema = T.StructType([*docs.schema.fields, T.StructField(name, T.DoubleType())])
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,4 +181,5 @@ def score_quality(docs: DataFrame, trees: Trees) -> DataFrame:
 
 def keep_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Rows of ``docs`` whose score reaches ``threshold``, by trees learned from ``labels``; all columns stay."""
-    return score_quality(docs, train_quality(docs, labels)).filter(F.col("quality_score") >= threshold).select(docs.columns)
+    scored = score_quality(docs, train_quality(docs, labels), "_quality_score")
+    return scored.filter(F.col("_quality_score") >= threshold).select(docs.columns)
