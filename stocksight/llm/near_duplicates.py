@@ -118,8 +118,8 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(run, pairs.select("a", "b").schema)
 
 
-def _alike(key: dict[str, np.ndarray], compared: int, most: int | None) -> Iterator[np.ndarray]:
-    """Pairs of one region's rows that look alike and are in different components; ``most`` per row, the most alike.
+def _alike(key: dict[str, np.ndarray], compared: int, most: int | None) -> Iterator[tuple[int, list[int]]]:
+    """Rows of one region, each with those of other components that look alike; ``most`` of them, the most alike.
 
     Rows before ``compared`` have been compared with each other already. The
     largest component is never compared with itself, so a region that is
@@ -138,8 +138,7 @@ def _alike(key: dict[str, np.ndarray], compared: int, most: int | None) -> Itera
         likely = np.flatnonzero(equal >= LIKELY)
         other = other[likely if most is None else likely[np.argsort(-equal[likely], kind="stable")[:most]]]
         if len(other):
-            x, y = key["doc_id"][other], key["doc_id"][k]
-            yield np.column_stack([np.maximum(x, y), np.minimum(x, y)])
+            yield int(key["doc_id"][k]), key["doc_id"][other].tolist()
 
 
 def _candidates(batches: Iterable[pa.RecordBatch], most: int | None) -> Iterator[pa.RecordBatch]:
@@ -147,7 +146,7 @@ def _candidates(batches: Iterable[pa.RecordBatch], most: int | None) -> Iterator
     held: dict[str, np.ndarray] | None = None
     compared = 0
     for batch in itertools.chain(batches, [None]):
-        found: list[np.ndarray] = []
+        found: list[tuple[int, list[int]]] = []
         if batch is not None:
             rows = {c: batch.column(c).to_numpy() for c in ("key", "doc_id", "component")}
             rows["marks"] = batch.column("marks").flatten().to_numpy().view(np.uint8).reshape(len(batch), VALUES)
@@ -164,8 +163,7 @@ def _candidates(batches: Iterable[pa.RecordBatch], most: int | None) -> Iterator
         if len(held["key"]) >= 2 * STRETCH:
             found += _alike(held, compared, most)
             held, compared = {c: x[-STRETCH:] for c, x in held.items()}, STRETCH
-        pairs = np.concatenate([np.empty((0, 2), np.int64), *found])
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in found], pa.int64()), pa.array([y for _, y in found], pa.list_(pa.int64()))], names=["node", "others"])
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -206,7 +204,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
         apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
         rows = few(placed).join(apart, "key").join(marks, "doc_id").select("key", "label", "doc_id", "component", "marks")
         ordered = rows.repartition("key").sortWithinPartitions("key", "label", "doc_id")
-        pairs = ordered.mapInArrow(functools.partial(_candidates, most=most), "a long, b long")
+        pairs = ordered.mapInArrow(functools.partial(_candidates, most=most), "node long, others array<long>")
+        # A pair is found in each order in which it shares a region, so the lists are merged before they are unfolded.
+        pairs = few(pairs).groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others"))
+        pairs = pairs.select("node", F.explode("others").alias("other")).select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b"))
         pairs = few(few(pairs).distinct()).checkpoint()
         links = few(links.union(confirm(pairs, texts, size, percent))).checkpoint()
     found = components(links)

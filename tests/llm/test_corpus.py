@@ -158,7 +158,8 @@ def test_fingerprints_locate_edits():
 
 def test_secrets_keep_known_forms_and_add_random_ones(spark):
     # Credentials here are made up for the test.
-    key = "".join(random.Random(3).choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(48))
+    pick = random.Random(3)
+    key = "".join(pick.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(48))
     texts = [None, "", "🎉 Password = 'hunter22' and AKIA" + "A1" * 9, f"see {key} there", "token: token=abcdefgh", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa1"]
     got = [r.spans for r in secrets.secret_report(table(spark, texts)).orderBy("doc_id").collect()]
     assert got[:3] == ["", "", "assign:2:22,access:28:50"] and got[4] == "assign:0:21"
