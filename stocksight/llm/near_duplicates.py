@@ -5,8 +5,8 @@ orders. In each order the signatures are sorted, and those that share a prefix
 form a region. A document's neighbour in a sorted order is the one with the
 longest common prefix, so the depth of the match adapts to how dense the
 region is. Neighbours are the first candidates; after these are linked, pairs
-of a region that are still apart and look alike are candidates too. Every link
-is confirmed on the full shingle sets.
+of a region that are still apart and look alike are candidates too, at last in
+blocks. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ VALUES = TREES * DEPTH
 LIKELY = 0.6
 #: Rows of a region compared with each other at once; a larger region is compared in overlapping stretches of its order.
 STRETCH = 4096
+#: Shingles of the documents that are held together while others are compared with all of them.
+BLOCK_SHINGLES = 100_000
 
 _FACTORS = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -118,8 +120,47 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(run, pairs.select("a", "b").schema)
 
 
+def confirm_blocks(visits: DataFrame, members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) from visiting documents to the components of a block's members.
+
+    ``visits`` has doc_id and block, ``members`` doc_id, block and component.
+    Each visitor is compared with the full shingle sets of all members, and
+    linked to each component of which one shares at least ``percent`` of the
+    union. A block's members are held in memory while its visitors stream by,
+    so no row is made per pair.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, sets, names, held = None, [], [], None
+        for batch in batches:
+            blocks, ids, of = (batch.column(c).to_pylist() for c in ("block", "doc_id", "component"))
+            links: list[tuple[int, int]] = []
+            for k, x in enumerate(x for _, hashes, ends in shingle_runs(batch.column("text"), size) for x in _sets(hashes, ends)):
+                if blocks[k] != block:
+                    block, sets, names, held = blocks[k], [], [], None
+                if not len(x):
+                    continue
+                if of[k] is not None:
+                    sets.append(x)
+                    names.append(of[k])
+                elif sets:
+                    if held is None:
+                        lengths = np.array([len(y) for y in sets])
+                        held = np.concatenate(sets), np.cumsum(lengths) - lengths, lengths, np.array(names)
+                    hashes, begins, lengths, components_of = held
+                    both = np.add.reduceat(x[np.minimum(np.searchsorted(x, hashes), len(x) - 1)] == hashes, begins, dtype=np.int64)
+                    linked = 100 * both >= percent * (lengths + len(x) - both)
+                    links += [(ids[k], c) for c in np.unique(components_of[linked]).tolist()]
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    visited = members.join(visits.select("block").distinct(), "block", "left_semi").select("doc_id", "block", "component")
+    rows = visited.union(visits.select("doc_id", "block", F.lit(None).cast("long"))).join(texts, "doc_id")
+    ordered = rows.repartition("block").sortWithinPartitions("block", F.col("component").isNull(), "doc_id")
+    return ordered.select("block", "doc_id", "component", "text").mapInArrow(run, "a long, b long")
+
+
 def _alike(key: dict[str, np.ndarray], compared: int, most: int | None) -> Iterator[tuple[int, list[int]]]:
-    """Rows of one region, each with those of other components that look alike; ``most`` of them, the most alike.
+    """Rows of one region, each with the targets of those of other components that look alike; of ``most``, the most alike.
 
     Rows before ``compared`` have been compared with each other already. The
     largest component is never compared with itself, so a region that is
@@ -138,7 +179,7 @@ def _alike(key: dict[str, np.ndarray], compared: int, most: int | None) -> Itera
         likely = np.flatnonzero(equal >= LIKELY)
         other = other[likely if most is None else likely[np.argsort(-equal[likely], kind="stable")[:most]]]
         if len(other):
-            yield int(key["doc_id"][k]), key["doc_id"][other].tolist()
+            yield int(key["doc_id"][k]), np.unique(key["target"][other]).tolist()
 
 
 def _candidates(batches: Iterable[pa.RecordBatch], most: int | None) -> Iterator[pa.RecordBatch]:
@@ -148,7 +189,7 @@ def _candidates(batches: Iterable[pa.RecordBatch], most: int | None) -> Iterator
     for batch in itertools.chain(batches, [None]):
         found: list[tuple[int, list[int]]] = []
         if batch is not None:
-            rows = {c: batch.column(c).to_numpy() for c in ("key", "doc_id", "component")}
+            rows = {c: batch.column(c).to_numpy() for c in ("key", "doc_id", "component", "target")}
             rows["marks"] = batch.column("marks").flatten().to_numpy().view(np.uint8).reshape(len(batch), VALUES)
             held = rows if held is None else {c: np.concatenate([held[c], x]) for c, x in rows.items()}
         if held is None:
@@ -184,7 +225,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     signed = signatures(docs.filter("doc_id is not null"), size)
     signed = signed.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "d1", "d2", "keys", "labels")).alias("x")).select("doc_id", "x.*").checkpoint()
     # One document stands for all with the same set, however many there are.
-    sets = signed.filter("d1 is not null").groupBy("d1", "d2").agg(F.min(F.struct("doc_id", "keys", "labels")).alias("x")).select("d1", "d2", "x.*").checkpoint()
+    sets = signed.filter("d1 is not null").groupBy("d1", "d2").agg(F.min(F.struct("doc_id", "n_shingles", "keys", "labels")).alias("x")).select("d1", "d2", "x.*").checkpoint()
     places = sets.select("doc_id", F.explode(F.arrays_zip("keys", "labels")).alias("x")).select("doc_id", F.col("x.keys").alias("key"), F.col("x.labels").alias("label"))
     order = Window.partitionBy("key").orderBy("label", "doc_id")
     places = places.withColumns({"before": F.lag("doc_id").over(order), "after": F.lead("doc_id").over(order)})
@@ -197,19 +238,33 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     best = Window.partitionBy("a").orderBy(F.desc("count"), "b")
     links = few(confirm(few(neighbours.withColumn("rank", F.row_number().over(best)).filter("rank <= 2")), texts, size, percent)).checkpoint()
     marks = sets.select("doc_id", F.array(*(F.col("labels")[t] for t in range(0, TREES, 2))).alias("marks"))
-    # The most alike pairs join nearly all of a large group; the last turn tries every pair that is still apart.
-    for most in (2, None):
-        found = components(links).withColumnRenamed("node", "doc_id")
+
+    def alike(found: DataFrame, targets: DataFrame, most: int | None) -> DataFrame:
+        """Pairs (node, other): a document and the target of one of another component that looks alike in some region."""
         placed = places.select("key", "label", "doc_id").join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
-        rows = few(placed).join(apart, "key").join(marks, "doc_id").select("key", "label", "doc_id", "component", "marks")
+        rows = few(placed).join(apart, "key").join(targets, "doc_id").select("key", "label", "doc_id", "component", "target", "marks")
         ordered = rows.repartition("key").sortWithinPartitions("key", "label", "doc_id")
-        pairs = ordered.mapInArrow(functools.partial(_candidates, most=most), "node long, others array<long>")
+        lists = few(ordered.mapInArrow(functools.partial(_candidates, most=most), "node long, others array<long>"))
         # A pair is found in each order in which it shares a region, so the lists are merged before they are unfolded.
-        pairs = few(pairs).groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others"))
-        pairs = pairs.select("node", F.explode("others").alias("other")).select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b"))
-        pairs = few(few(pairs).distinct()).checkpoint()
-        links = few(links.union(confirm(pairs, texts, size, percent))).checkpoint()
+        lists = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others"))
+        return lists.select("node", F.explode("others").alias("other"))
+
+    # The most alike pairs join nearly all of a large group.
+    pairs = alike(components(links).withColumnRenamed("node", "doc_id"), marks.withColumn("target", F.col("doc_id")), 2)
+    pairs = few(few(pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b"))).distinct()).checkpoint()
+    likeness = components(links.union(pairs)).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    links = few(links.union(confirm(pairs, texts, size, percent))).checkpoint()
+
+    # What is still apart is compared with whole blocks of look-alikes, since a large group may hold many that never link.
+    clustered = sets.select("doc_id", "n_shingles").join(likeness, "doc_id", "left").withColumn("cluster", F.coalesce("cluster", "doc_id"))
+    parts = clustered.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts"))
+    block = F.xxhash64("cluster", F.pmod(F.xxhash64("doc_id"), "parts"))
+    blocks = few(clustered.join(parts, "cluster").select("doc_id", block.alias("target"))).checkpoint()
+    found = components(links).withColumnRenamed("node", "doc_id")
+    visits = few(alike(found, marks.join(blocks, "doc_id"), None).toDF("doc_id", "block")).checkpoint()
+    members = blocks.join(found, "doc_id", "left").select("doc_id", F.col("target").alias("block"), F.coalesce("component", "doc_id").alias("component"))
+    links = few(links.union(confirm_blocks(visits, members, texts, size, percent))).checkpoint()
     found = components(links)
 
     standing = sets.select("d1", "d2", F.col("doc_id").alias("node")).join(found, "node", "left").select("d1", "d2", F.coalesce("component", "node").alias("component"))

@@ -181,3 +181,13 @@ def test_empty_tables(spark):
     assert packing.pack_documents(docs, vocabulary_ranks()).count() == 0
     assert lines.strip_boilerplate(docs).count() == passages.drop_repeated_passages(docs).count() == 0
     assert language_model.score_documents(docs).count() == secrets.secret_report(docs).count() == 0
+
+
+def test_blocks_link_visitors_to_components(spark):
+    words = [f"w{k}" for k in range(40)]
+    texts = {1: words, 2: words[:36], 3: words[:20] + ["x"] * 20, 4: words[:38], 5: []}
+    table = spark.createDataFrame([(k, " ".join(w)) for k, w in texts.items()], "doc_id long, text string")
+    visits = spark.createDataFrame([(4, 7), (3, 7), (5, 7), (4, 8)], "doc_id long, block long")
+    members = spark.createDataFrame([(1, 7, 1), (2, 7, 1), (3, 7, 3), (5, 7, 5), (3, 8, 3), (1, 9, 1)], "doc_id long, block long, component long")
+    links = near_duplicates.confirm_blocks(visits, members, table, 5, 75).collect()
+    assert sorted(map(tuple, links)) == [(3, 3), (4, 1)]
