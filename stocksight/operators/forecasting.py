@@ -356,30 +356,17 @@ def covariate_scenario(
     ).orderBy(*keys, "date")
 
 
-def recent_runs(updates: DataFrame, k: int = 20) -> DataFrame:
-    """Newest ``k`` published training runs per experiment (model family), with short id, duration and metrics to 4 places.
+def recent_runs(runs: DataFrame, k: int = 20) -> DataFrame:
+    """Newest ``k`` training runs per experiment, with short id, duration in seconds and metrics to 4 places.
 
-    A run is one forecast-update message; its experiment is the model version's
-    family (the text before the first '-'). No start time is recorded, so the
-    duration is the seconds from the run's own timestamp to its publication in
-    the log.
+    A run that hasn't ended has no duration.
     """
-    runs = updates.filter(F.col("model_version").isNotNull()).select(
-        F.split("model_version", "-")[0].alias("experiment"),
-        F.substring(F.md5(F.concat_ws(":", "topic", F.col("partition").cast("string"), F.col("offset").cast("string"))), 1, 8).alias("run_id"),
-        "model_version",
-        "event_time",
-        F.col("timestamp_ms"),
-        F.transform_values("metrics", lambda _, v: F.round(v, 4)).alias("metrics"),
-        "n_skus",
-    )
-    published = F.timestamp_millis("timestamp_ms")
-    runs = runs.withColumn(
-        "duration_s", F.when(F.col("timestamp_ms").isNotNull(), F.unix_micros(published) / 1e6 - F.unix_micros("event_time") / 1e6)
-    )
-    w = Window.partitionBy("experiment").orderBy(F.desc_nulls_last("event_time"), F.desc("run_id"))
-    top = runs.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
+    newest = Window.partitionBy("experiment").orderBy(F.desc("start_time"), F.desc("run_id"))
+    took = F.col("end_time") - F.col("start_time")
+    seconds = sum(F.extract(F.lit(unit), took) * size for unit, size in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1)))
+    top = runs.withColumn("_r", F.row_number().over(newest)).filter(F.col("_r") <= k)
     return top.select(
-        "experiment", "run_id", "model_version", F.col("event_time").alias("started_at"), r("duration_s", 3).alias("duration_s"),
-        "metrics", "n_skus",
-    ).orderBy("experiment", F.desc_nulls_last("started_at"), F.desc("run_id"))
+        "experiment", F.substring("run_id", 1, 8).alias("run_id"), "status", F.col("start_time").alias("started_at"),
+        seconds.cast("double").alias("duration_s"),
+        F.transform("metrics", lambda m: F.struct(m["name"].alias("name"), F.round(m["value"], 4).alias("value"))).alias("metrics"),
+    )

@@ -43,33 +43,32 @@ def spend_analytics(orders: DataFrame, master: DataFrame) -> DataFrame:
     ).orderBy(F.asc_nulls_first("supplier_id"), F.asc_nulls_first("country"), "month")
 
 
-def price_benchmark(orders: DataFrame, market_keys: tuple[str, ...] = ("currency", "month")) -> DataFrame:
-    """Each order's amount against the market of orders in the same currency and month.
+def price_benchmark(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each purchase-order line's unit price against all prices paid for the same item in the same currency.
 
-    Market minimum, mean and maximum are grouped aggregates; the percentile is
-    the percent rank of the amount inside its market, taken from one global
-    sort with per-market offsets (ties share their lowest rank), so no market
-    is sorted inside one task. Savings are the amount above the market mean.
+    Lines of cancelled orders don't count. ``percentile`` is the percent rank of
+    the price inside its market (ties share their lowest rank), taken from one
+    global sort with per-market offsets, so no market is sorted inside one task.
+    ``savings`` is what the line cost less than at the market mean; it is
+    negative where the buyer paid more.
     """
-    po = orders.dropDuplicates(["id"]).filter(F.col("status") != "CANCELLED").select(
-        "id", "supplier_id", F.upper("currency").alias("currency"),
-        F.trunc(F.col("created_at").cast("date"), "month").alias("month"),
-        F.col("total_amount").cast("double").alias("amount"),
+    placed = orders.dropDuplicates(["id"]).filter(F.col("status") != "CANCELLED")
+    placed = placed.select(F.col("id").alias("po_id"), "supplier_id", F.upper("currency").alias("currency"))
+    priced = lines.dropDuplicates(["line_id"]).join(placed, "po_id").select(
+        "line_id", "po_id", "supplier_id", "sku_id", "currency", "quantity", F.col("unit_price").cast("double").alias("unit_price"),
     )
-    keys = list(market_keys)
-    market = po.groupBy(*keys).agg(
-        F.min("amount").alias("market_min"), F.avg("amount").alias("market_avg"),
-        F.max("amount").alias("market_max"), F.count(F.lit(1)).alias("market_orders"),
+    keys = ["sku_id", "currency"]
+    ranked = global_index(priced, [*[F.col(k) for k in keys], F.col("unit_price"), F.col("line_id")], "_g", start=0)
+    market = ranked.groupBy(*keys).agg(
+        F.min("unit_price").alias("market_min"), F.avg("unit_price").alias("market_avg"),
+        F.max("unit_price").alias("market_max"), F.count(F.lit(1)).alias("market_lines"), F.min("_g").alias("_start"),
+    )
+    ties = ranked.groupBy(*keys, "unit_price").agg(F.min("_g").alias("_first"))
+    rank = F.col("_first") - F.col("_start")
+    below = F.col("market_avg") - F.col("unit_price")
+    return ranked.join(market, keys).join(ties, [*keys, "unit_price"]).select(
+        "line_id", "po_id", "supplier_id", *keys, "quantity", "unit_price", "market_min", "market_avg", "market_max", "market_lines",
+        F.when(F.col("market_lines") > 1, F.lit(100.0) * rank / (F.col("market_lines") - 1)).otherwise(F.lit(0.0)).alias("percentile"),
+        (below * F.col("quantity")).alias("savings"),
+        div(F.lit(100.0) * below, F.col("market_avg")).alias("savings_pct"),
     )
-    ranked = global_index(po.select(*keys, "amount", "id"), [*[F.col(k) for k in keys], F.col("amount"), F.col("id")], "_g", start=0)
-    starts = ranked.groupBy(*keys).agg(F.min("_g").alias("_s"))
-    ties = ranked.groupBy(*keys, "amount").agg(F.min("_g").alias("_first"))
-    rk = ties.join(starts, keys).select(*keys, "amount", (F.col("_first") - F.col("_s")).alias("_rank"))
-    j = po.join(market, keys).join(rk, [*keys, "amount"])
-    pct = F.when(F.col("market_orders") > 1, F.lit(100.0) * F.col("_rank") / (F.col("market_orders") - 1)).otherwise(F.lit(0.0))
-    return j.select(
-        F.col("id").alias("po_id"), "supplier_id", *keys, "amount", "market_min", "market_avg", "market_max",
-        pct.alias("percentile"),
-        (F.col("amount") - F.col("market_avg")).alias("savings_vs_avg"),
-        div(F.lit(100.0) * (F.col("amount") - F.col("market_avg")), F.col("market_avg")).alias("savings_pct"),
-    ).orderBy("po_id")

@@ -92,5 +92,4 @@ def covariate_scenario(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_runs(spark: SparkSession, root: str) -> DataFrame:
-    updates = decode.events(common.raw(spark, root, "stream_messages"), "ops.forecast_updates")
-    return forecasting.recent_runs(updates)
+    return forecasting.recent_runs(common.raw(spark, root, "training_runs"))

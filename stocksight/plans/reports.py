@@ -193,7 +193,7 @@ def spend_analytics(spark: SparkSession, root: str) -> DataFrame:
 def price_benchmark(spark: SparkSession, root: str) -> DataFrame:
     from stocksight.operators import procurement
 
-    return procurement.price_benchmark(common.raw(spark, root, "purchase_orders"))
+    return procurement.price_benchmark(common.raw(spark, root, "purchase_order_lines"), common.raw(spark, root, "purchase_orders"))
 
 
 def topic_briefings(spark: SparkSession, root: str) -> DataFrame:

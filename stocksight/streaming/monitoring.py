@@ -129,13 +129,24 @@ def open_alert_counts(events: DataFrame) -> DataFrame:
     ).orderBy("severity")
 
 
-def subscriptions_from_decisions(decisions: DataFrame) -> DataFrame:
-    """Subscriptions derived from the decision log: every agent follows its own decisions' channel and every reviewer follows all."""
-    agents = decisions.select(F.col("agent_name").alias("user_id"), F.lit("ops.agent_decisions").alias("channel"))
-    reviewers = decisions.filter(F.col("approved_by").isNotNull()).select(
-        F.col("approved_by").alias("user_id"), F.lit("all").alias("channel")
+def hub_deliveries(log: DataFrame) -> DataFrame:
+    """Who receives each event of the live-update hub: columns event_id, user_id.
+
+    ``log`` holds open connections (user_id, channels) and sent events, which
+    target all connected users but perhaps one, a channel or one user. Every
+    user also follows a channel of their own and one that all share, so each
+    kind of target is the same join.
+    """
+    everyone, own = F.lit("@everyone"), F.concat(F.lit("@user:"), F.col("user_id"))
+    follows = F.concat(F.coalesce("channels", F.array().cast("array<string>")), F.array(everyone, own))
+    connected = log.filter((F.col("kind") == "connection") & F.col("user_id").isNotNull())
+    events = log.filter(F.col("kind") == "event").dropDuplicates(["log_id"]).select(
+        F.col("log_id").alias("event_id"),
+        F.when(F.col("target") == "all", everyone).when(F.col("target") == "user", own).otherwise(F.col("channel")).alias("channel"),
+        F.when(F.col("target") == "user", F.col("user_id")).alias("target_user"),
+        "exclude_user",
     )
-    return agents.unionByName(reviewers).filter(F.col("user_id").isNotNull()).distinct()
+    return fan_out(events, connected.select("user_id", F.explode(follows).alias("channel")))
 
 
 def fan_out(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -157,7 +168,7 @@ def fan_out(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
     keep = (F.col("target_user").isNull() | (F.col("user_id") == F.col("target_user"))) & (
         F.col("exclude_user").isNull() | (F.col("user_id") != F.col("exclude_user"))
     )
-    return base.filter(keep).select("event_id", "user_id").orderBy("event_id", "user_id")
+    return base.filter(keep).select("event_id", "user_id")
 
 
 def po_event_messages(orders: DataFrame, topic: str = "ops.po_events") -> DataFrame:
