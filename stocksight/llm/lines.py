@@ -1,16 +1,17 @@
 """Remove site boilerplate: lines that stand on a large share of a host's pages.
 
-Each task counts the pages per host and line of what it reads, so a line that
-every page of a large site repeats reaches the shuffle once per batch. A
-host's boilerplate list is short by construction (at most lines per page
+Copies of a page say nothing about the site's layout, so they count as one page:
+each page is reduced to the digests of its lines, and equal ones are merged
+before lines are counted. Otherwise a page with many copies would look like
+boilerplate as a whole and be lost. A host's boilerplate list is short by construction (at most lines per page
 divided by the ratio) and goes back to the host's pages.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -31,20 +32,24 @@ def line_digest(line: str) -> int:
 
 
 def boilerplate_lines(docs: DataFrame, ratio: float = RATIO, pages: int = PAGES, host: str = "source") -> DataFrame:
-    """Lines on more than ``ratio`` of a host's pages, and on ``pages`` of them at least: host, line (digest), pages, host_pages."""
+    """Lines on more than ``ratio`` of a host's pages, and on ``pages`` of them at least: host, line (digest), pages, host_pages.
+
+    Pages that hold the same lines are copies and count as one page.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: Counter[tuple[str, int | None]] = Counter()
+            found = {}
             for site, text in zip(batch.column("host").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                found[site, None] += 1
-                found.update({(site, line_digest(line)) for line in (text or "").split("\n")} - {(site, 0)})
-            sites, lines = zip(*found, strict=True) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(sites, pa.string()), pa.array(lines, pa.int64()), pa.array(list(found.values()), pa.int64())], names=["host", "line", "pages"])
+                held = np.array(sorted({line_digest(line) for line in (text or "").split("\n")} - {0}), np.int64)
+                found[site, xxhash.xxh3_64_intdigest(held.tobytes()) - (1 << 63)] = held
+            sites, bodies = zip(*found, strict=True) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(sites, pa.string()), pa.array(bodies, pa.int64()), pa.array(found.values(), pa.list_(pa.int64()))], names=["host", "body", "lines"])
 
     sites = docs.select(F.col(host).cast("string").alias("host"), F.col("text").cast("string").alias("text")).filter("host is not null")
-    counts = sites.mapInArrow(run, "host string, line long, pages long").groupBy("host", "line").agg(F.sum("pages").alias("pages"))
+    bodies = sites.mapInArrow(run, "host string, body long, lines array<long>").groupBy("host", "body").agg(F.first("lines").alias("lines"))
     # The row without a line counts the host's pages. Lines on few pages go before they meet it.
+    counts = bodies.select("host", F.explode(F.array_append("lines", F.lit(None).cast("long"))).alias("line")).groupBy("host", "line").agg(F.count("*").alias("pages"))
     counts = counts.filter((F.col("pages") >= pages) | F.col("line").isNull()).checkpoint()
     totals = counts.filter("line is null").select("host", F.col("pages").alias("host_pages"))
     return counts.filter("line is not null").join(totals, "host").filter(F.col("pages") > ratio * F.col("host_pages"))
@@ -56,7 +61,7 @@ def strip_boilerplate(docs: DataFrame, ratio: float = RATIO, pages: int = PAGES,
     Lines are compared without the white space around them. Blank lines stay.
     All rows stay, also those whose lines all go; their text is then empty.
     Null texts stay null, with no lines. Rows without a host keep all lines.
-    Repeated rows count as pages of their own. Columns ``lines`` and
+    Copies of a page count as one page. Columns ``lines`` and
     ``lines_removed`` that were there before are replaced.
     """
     checkpoint_dir(docs.sparkSession)

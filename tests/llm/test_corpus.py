@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stocksight.llm import decontaminate, fingerprints, graph, language_model, lines, near_duplicates, packing, passages, quality, secrets, substrings
 from stocksight.llm.queries import vocabulary_ranks
 
@@ -104,6 +105,20 @@ def test_boilerplate_lines_go_and_others_stay(spark):
     assert got[40].text is None and got[41].text == ""
 
 
+def test_copies_of_a_page_leave_one_whole_document(spark, tmp_path):
+    page = "\n".join(prose(k, 12) for k in range(900, 910))
+    texts = [page] * 12 + [f"Menu\n{prose(i, 40)}" for i in range(100)]
+    rows = [(i, t, "site", len(t)) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").agg(F.sum("length").alias("tokens"))
+    whole = packing.pack_documents(spark.createDataFrame([(0, page), (12, texts[12][5:])], "doc_id long, text string"), vocabulary_ranks())
+    got = {r.doc_id: r.tokens for r in packed.collect()}
+    assert sorted(got) == [0, *range(12, 112)]
+    assert all(got[r.doc_id] == r.length for r in whole.collect())
+
+
 def test_repeated_passages_keep_the_first(spark):
     line = prose(5, 20)
     texts = [None, "", f"a\n{line}\nb", f"{line.upper()}\nc", f"d\n  {line}", "short\nshort"]
