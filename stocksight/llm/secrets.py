@@ -23,7 +23,8 @@ KNOWN = (
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+#: 20 characters or more, with "=" only as padding at the end: in NAME=value the value stands apart from its name.
+CANDIDATE = r"(?=[A-Za-z0-9+/_=-]{20})[A-Za-z0-9+/_-]+(?:=+(?![A-Za-z0-9+/_=-]))?"
 #: Encodings from the narrowest: the pattern of a whole string, and the alphabet in order of value.
 ENCODINGS = (
     ("hex", "^[0-9a-f]+$", "0123456789abcdef"),
@@ -109,7 +110,7 @@ def find_secrets(docs: DataFrame, share: float = FALSE_DISCOVERIES) -> DataFrame
     checkpoint_dir(docs.sparkSession)
     text = F.col("text")
     kinds = [_ranked(_matches(text, pattern, group, least), k) for k, (_, pattern, group, least) in enumerate(KNOWN)]
-    mixed = F.filter(_matches(text, CANDIDATE), lambda x: x["text"].rlike("[0-9]") & x["text"].rlike("[A-Za-z]"))
+    mixed = F.filter(_matches(text, CANDIDATE, 0, 20), lambda x: x["text"].rlike("[0-9]") & x["text"].rlike("[A-Za-z]"))
     tested = F.transform("mixed", lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), randomness(x["text"]).alias("test")))
     scanned = docs.select("doc_id", F.coalesce(text.cast("string"), F.lit("")).alias("text")).select("doc_id", F.array_sort(F.concat(*kinds)).alias("known"), mixed.alias("mixed"))
     scanned = scanned.withColumn("free", F.filter(tested, lambda x: x["test"].isNotNull() & ~F.exists("known", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))).drop("mixed").checkpoint()

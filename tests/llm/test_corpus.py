@@ -181,6 +181,16 @@ def test_secrets_keep_known_forms_and_add_random_ones(spark):
     assert got[3] == "random:4:52" and got[5] == "hex:0:41"
 
 
+def test_secrets_are_found_behind_their_names(spark):
+    # Credentials here are made up for the test.
+    pick = random.Random(4)
+    key = "".join(pick.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/") for _ in range(40))
+    short = key[:18]
+    texts = [f"AWS_SECRET_ACCESS_KEY={key}", f"export GITHUB_PAT={key}\nX=1", f"A={key}==", f"KEY: {key}", f"see {short}== there", f"see A={short} there"]
+    got = [r.spans for r in secrets.secret_report(table(spark, texts)).orderBy("doc_id").collect()]
+    assert got == ["random:22:62", "random:18:58", "random:2:44", "random:5:45", "random:4:24", ""]
+
+
 def test_language_model_prefers_seen_pairs(spark):
     texts = ["red fox runs"] * 5 + ["runs fox red", None, ""]
     got = {r.doc_id: r for r in language_model.score_documents(table(spark, texts)).collect()}
