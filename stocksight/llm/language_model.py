@@ -1,4 +1,4 @@
-"""Score documents by a bigram model with stupid backoff, counted over the same corpus.
+"""Score documents by an n-gram model with stupid backoff, counted over the same corpus.
 
 Documents are dealt into blocks. Each block sends its distinct n-grams, as
 sorted arrays of hashes with counts, to the count tables, which are
@@ -20,8 +20,10 @@ from stocksight.llm.text import SPACED, mix, ngram_hashes, slices, word_hashes
 
 #: Documents of a block, and blocks' worth of n-grams in one count table.
 BLOCK_ROWS, TABLE_BLOCKS = 1000, 4
-#: Factor for falling back to the single word, and uses from which a pair of words counts as known.
-BACKOFF, KNOWN_PAIRS = 0.4, 2
+#: Words of the longest n-gram.
+ORDER = 3
+#: Factor for each step back to a shorter n-gram, and uses from which an n-gram of several words counts as known.
+BACKOFF, KNOWN_USES = 0.4, 2
 #: Key under which the tables count all words.
 _ALL = np.uint64(0x5851F42D4C957F2D)
 
@@ -36,31 +38,33 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, hashes of each word with the one before it (``_ALL`` at a text's start), and each text's first word."""
-    words, pairs, firsts, seen = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)], [np.zeros(1, np.int64)], 0
+def _grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """For 1 to ``order`` words, the hash of the n-gram that ends at each word (``_ALL`` where the text has too few before it), and each text's first word."""
+    found, firsts, seen = [[np.empty(0, np.uint64)] for _ in range(order)], [np.zeros(1, np.int64)], 0
     for _, data, offsets in slices(texts):
         own, first = word_hashes(data, offsets, SPACED)
-        pair = np.append(_ALL, ngram_hashes(own, 2))[: len(own)]
-        pair[first[:-1][np.diff(first) > 0]] = _ALL
-        words.append(mix(own))
-        pairs.append(pair)
+        place = np.arange(len(own)) - np.repeat(first[:-1], np.diff(first))
+        found[0].append(mix(own))
+        for n in range(2, order + 1):
+            grams = np.full(len(own), _ALL)
+            grams[n - 1 :] = ngram_hashes(own, n)
+            grams[place < n - 1] = _ALL
+            found[n - 1].append(grams)
         firsts.append(first[1:] + seen)
         seen += len(own)
-    return np.concatenate(words), np.concatenate(pairs), np.concatenate(firsts)
+    return [np.concatenate(x) for x in found], np.concatenate(firsts)
 
 
-def _keys(words: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _keys(grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys that a block asks for, sorted, with their counts in the block."""
-    keys, counts = np.unique(np.concatenate([words, pairs[pairs != _ALL]]), return_counts=True)
+    keys, counts = np.unique(np.concatenate([x[x != _ALL] for x in grams]), return_counts=True)
     at = np.searchsorted(keys, _ALL)
-    return np.insert(keys, at, _ALL), np.insert(counts, at, len(words))
+    return np.insert(keys, at, _ALL), np.insert(counts, at, len(grams[0]))
 
 
-def _asks(bits: int):
+def _asks(bits: int, order: int):
     def run(table: pa.Table) -> pa.Table:
-        words, pairs, _ = _grams(table.column("text").combine_chunks())
-        keys, counts = _keys(words, pairs)
+        keys, counts = _keys(_grams(table.column("text").combine_chunks(), order)[0])
         parts = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
         cuts = np.flatnonzero(np.diff(parts, prepend=-1, append=1 << bits))
         rows = [(_packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(counts[a:b].astype(np.uint32))) for a, b in zip(cuts, cuts[1:], strict=False)]
@@ -80,12 +84,13 @@ def _answers(table: pa.Table) -> pa.Table:
     return pa.table({"block": table.column("block"), "part": table.column("part"), "totals": pa.array([_packed(x) for x in np.split(total, ends[:-1])], pa.binary())})
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Log score of each of ``docs`` (doc_id, text): doc_id, ``n_words``, ``log_score`` and ``mean_log_score``.
 
-    A word scores count(pair) / count(word before) if it was seen after that
-    word at least twice in the corpus, otherwise 0.4 * count(word) / all words;
-    a text's first word scores count(word) / all words. ``log_score`` sums the
+    A word scores count(n-gram) / count(n-gram without the word) for the
+    ``order`` words that end with it, or as many as the text has, if the corpus
+    holds them at least twice; otherwise 0.4 times its score after one word
+    less. A single word scores count(word) / all words. ``log_score`` sums the
     base-10 logarithms, ``mean_log_score`` divides by the words.
 
     Words are separated by white space, with A-Z lower-cased. Null texts and
@@ -98,19 +103,22 @@ def score_documents(docs: DataFrame) -> DataFrame:
     schema = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string("n_words long, log_score double, mean_log_score double").fields])
 
     def score(own: pa.Table, answers: pa.Table) -> pa.Table:
-        words, pairs, first = _grams(own.column("text").combine_chunks())
-        keys, _ = _keys(words, pairs)
+        grams, first = _grams(own.column("text").combine_chunks(), order)
+        keys, _ = _keys(grams)
         totals = np.concatenate([_unpacked(x, np.uint64) for x in answers.sort_by("part").column("totals").to_pylist()]).astype(np.float64)
-        everything = totals[np.searchsorted(keys, _ALL)]
-        word, pair = totals[np.searchsorted(keys, words)], totals[np.searchsorted(keys, pairs)]
-        before = np.append(1.0, word)[: len(word)]
-        known = (pairs != _ALL) & (pair >= KNOWN_PAIRS)
-        logs = np.log10(np.where(known, pair / before, np.where(pairs == _ALL, 1.0, BACKOFF) * word / max(everything, 1.0)))
+        shorter = totals[np.searchsorted(keys, grams[0])]
+        chance = shorter / max(totals[np.searchsorted(keys, _ALL)], 1.0)
+        for longer in grams[1:]:
+            uses = totals[np.searchsorted(keys, longer)]
+            before = np.append(1.0, shorter)[: len(shorter)]
+            chance = np.where(longer == _ALL, chance, np.where(uses >= KNOWN_USES, uses / before, BACKOFF * chance))
+            shorter = uses
+        logs = np.log10(chance)
         sums = np.append(0.0, np.cumsum(logs))
         counts = np.diff(first)
         total = np.where(counts > 0, sums[first[1:]] - sums[first[:-1]], 0.0)
         return pa.Table.from_arrays([own.column("doc_id"), pa.array(counts), pa.array(total), pa.array(total / np.maximum(counts, 1), mask=counts == 0)], names=schema.names)
 
-    asks = dealt.groupBy("block").applyInArrow(_asks(bits), "part long, block long, keys binary, counts binary")
+    asks = dealt.groupBy("block").applyInArrow(_asks(bits, order), "part long, block long, keys binary, counts binary")
     answers = asks.groupBy("part").applyInArrow(_answers, "block long, part long, totals binary")
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)

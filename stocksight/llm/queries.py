@@ -63,7 +63,7 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Log score of each document under the corpus's bigram model."""
+    """Log score of each document under the corpus's trigram model."""
     return language_model.score_documents(read_table(spark, root, "documents"))
 
 

@@ -193,12 +193,20 @@ def test_secrets_are_found_behind_their_names(spark):
 
 def test_language_model_prefers_seen_pairs(spark):
     texts = ["red fox runs"] * 5 + ["runs fox red", None, ""]
-    got = {r.doc_id: r for r in language_model.score_documents(table(spark, texts)).collect()}
+    got = {r.doc_id: r for r in language_model.score_documents(table(spark, texts), order=2).collect()}
     assert abs(got[0].log_score - np.log10(6 / 18 * 5 / 6 * 5 / 6)) < 1e-9
     assert abs(got[5].log_score - np.log10(6 / 18 * 0.4 * 6 / 18 * 0.4 * 6 / 18)) < 1e-9
     assert got[6].n_words == 0 and got[6].mean_log_score is None
 
 
+def test_language_model_uses_longer_context(spark):
+    texts = ["red fox runs"] * 5 + ["runs fox red", "a fox runs off", "one"]
+    got = {r.doc_id: r.log_score for r in language_model.score_documents(table(spark, texts)).collect()}
+    assert abs(got[0] - np.log10(6 / 23 * 5 / 6 * 5 / 5)) < 1e-9
+    assert abs(got[6] - np.log10(1 / 23 * 0.4 * 7 / 23 * 0.4 * 6 / 7 * 0.4 * 0.4 * 1 / 23)) < 1e-9
+    assert abs(got[7] - np.log10(1 / 23)) < 1e-9
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     assert near_duplicates.remove_near_duplicates(docs).count() == 0
