@@ -1,12 +1,16 @@
-"""Remove passages that repeat across documents, line by line.
+"""Remove passages that repeat across documents, by lines, sentences and paragraphs.
 
-Long enough lines are normalised and hashed where they are read. The digests
-are grouped over the whole corpus; the earliest occurrence stays, all others
+Long enough lines are normalised and hashed where they are read. So are
+sentences, alone or joined to their neighbours until they are long enough: they
+find passages set in short lines, and those inside a line that differs
+elsewhere. The digests are grouped over the whole corpus; the earliest occurrence stays, all others
 are removed, and their places in the original text are returned.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -18,41 +22,85 @@ from pyspark.sql import types as T
 from stocksight.llm.graph import small
 from stocksight.session import checkpoint_dir
 
-#: Words that a line needs to count as a passage; shorter ones repeat by nature.
+#: Words that a passage needs; shorter ones repeat by nature.
 WORDS = 10
+#: White space that ends a sentence or clause within a line.
+BREAK = re.compile(r"(?<=[.!?;:,])\s")
+#: Documents whose passages a task holds at a time.
+HELD_ROWS = 256
+
+
+def _digest(words: list[str]) -> bytes:
+    return xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "surrogatepass"))
 
 
 def passages(text: str | None, words: int = WORDS) -> Iterator[tuple[bytes, int, int]]:
-    """(digest, start, end) of each line of ``words`` words or more; places count characters, the line break excluded.
+    """(digest, start, end) of the passages of ``text``; places count characters, the white space that ends it excluded.
 
-    Lines are compared in lower case with single spaces.
+    Passages are the lines of ``words`` words or more, and the shortest runs of
+    adjacent sentences with so many words from each sentence on and up to each
+    sentence. So these cover all of any longer run. A line's end also ends a
+    sentence. Passages are compared in lower case with single spaces.
     """
-    start = 0
+    start, lines, held, pieces, upto = 0, set(), [], [], [0]
     for line in (text or "").split("\n"):
         found = line.lower().split()
         if len(found) >= words:
-            yield xxhash.xxh3_128_digest(" ".join(found).encode("utf-8", "surrogatepass")), start, start + len(line)
+            yield _digest(found), start, start + len(line)
+            lines.add((start, start + len(line)))
+        at = 0
+        for end in [*(m.start() for m in BREAK.finditer(line.rstrip())), len(line)] if found else ():
+            if own := line[at:end].lower().split():
+                held += own
+                pieces.append((start + at, start + end))
+                upto.append(len(held))
+            at = end + 1
         start += len(line) + 1
+    runs, first = set(), 0
+    for last in range(len(pieces)):
+        while upto[last + 1] - upto[first] >= words:
+            runs.add((first, last))  # the shortest from its first sentence on
+            first += 1
+        if first:
+            back = bisect_right(upto, upto[last + 1] - words) - 1
+            runs.add((back, last))
+    for first, last in sorted(runs):
+        place = pieces[first][0], pieces[last][1]
+        if place not in lines:
+            yield _digest(held[upto[first] : upto[last + 1]]), *place
+
+
+def merged(text: str, spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``spans`` in order, those joined that overlap or follow each other within a line."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and (start <= out[-1][1] or (start == out[-1][1] + 1 and text[start - 1] != "\n")):
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
 
 
 def without(text: str, spans: list[tuple[int, int]]) -> str:
-    """``text`` without the lines at ``spans`` and the line break after each."""
+    """``text`` without ``spans`` (as from ``merged``) and the white space after each, or before it where it starts within a line."""
     kept, at = [], 0
-    for start, end in sorted(spans):
-        kept.append(text[at:start])
-        at = end + 1
+    for start, end in spans:
+        inside = start > 0 and text[start - 1] != "\n"
+        kept.append(text[at : start - inside])
+        at = end + (not inside)
     return "".join([*kept, text[at:]])
 
 
 def drop_repeated_passages(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """``docs`` without passages that an earlier document, or an earlier place of the same one, holds.
 
-    Earlier means a smaller doc_id, then an earlier place. ``text`` is replaced
-    and ``removed`` added: the ``start`` and ``end`` of the removed lines in the
-    original text, in characters. All rows stay, also those left empty.
+    Earlier means a smaller doc_id, then an earlier place that doesn't overlap.
+    ``text`` is replaced and ``removed`` added: the ``start`` and ``end`` of the
+    removed passages in the original text, in characters. All rows stay, also
+    those left empty.
 
     Null texts stay null and remove nothing. Rows that repeat a doc_id and its
-    text are one document, and keep the same lines. Rows without a doc_id are
+    text are one document, and keep the same passages. Rows without a doc_id are
     left alone. A column named ``removed`` that was there before is replaced.
     """
     checkpoint_dir(docs.sparkSession)
@@ -62,17 +110,19 @@ def drop_repeated_passages(docs: DataFrame, words: int = WORDS) -> DataFrame:
     found = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string("_version long, digest binary, start long, end long").fields])
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, HELD_ROWS) for b in batches for k in range(0, len(b), HELD_ROWS)):
             rows = [(k, *x) for k, text in enumerate(batch.column("text").to_pylist()) for x in passages(text, words)]
             at, digests, starts, ends = zip(*rows, strict=True) if rows else ((),) * 4
             own = batch.select(["doc_id", "_version"]).take(pa.array(at, pa.int64()))
             yield pa.RecordBatch.from_arrays([*own.columns, pa.array(digests, pa.binary()), pa.array(starts, pa.int64()), pa.array(ends, pa.int64())], names=found.names)
 
     units = keyed.mapInArrow(hashed, found)
-    place = F.struct("doc_id", "start", "_version")
-    first = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last").select("digest", "first")
-    repeats = units.join(first, "digest").filter(place != F.col("first")).distinct()
-    spans = repeats.groupBy(F.col("doc_id").alias("_id"), F.col("_version").alias("_of")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_removed")).checkpoint()
+    place = F.struct("doc_id", "start", "_version", "end")
+    first = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("uses")).filter("uses > 1").select("digest", "first")
+    # A run of one repeated sentence overlaps its own first occurrence, which stays whole.
+    overlaps = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("_version") == F.col("first._version")) & (F.col("start") < F.col("first.end"))
+    repeats = units.join(first, "digest").filter(~overlaps)
+    spans = repeats.groupBy(F.col("doc_id").alias("_id"), F.col("_version").alias("_of")).agg(F.collect_set(F.struct("start", "end")).alias("_removed")).checkpoint()
     names = docs.columns
     schema = T.StructType([*docs.schema.fields, *T._parse_datatype_string("removed array<struct<start:long,end:long>>").fields])
 
@@ -81,7 +131,8 @@ def drop_repeated_passages(docs: DataFrame, words: int = WORDS) -> DataFrame:
             texts, removed = batch.column("text").to_pylist(), batch.column("_removed").to_pylist()
             for k, gone in enumerate(removed):
                 if gone:
-                    texts[k] = without(texts[k], [(x["start"], x["end"]) for x in gone])
+                    spans = merged(texts[k], [(x["start"], x["end"]) for x in gone])
+                    texts[k], removed[k] = without(texts[k], spans), [{"start": a, "end": b} for a, b in spans]
             columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in names]
             yield pa.RecordBatch.from_arrays([*columns, pa.array([x or [] for x in removed], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))], names=schema.names)
 

@@ -128,6 +128,17 @@ def test_repeated_passages_keep_the_first(spark):
     assert [texts[4][x.start : x.end] for x in got[4].removed] == [f"  {line}"]
 
 
+def test_repeated_passages_in_short_lines_and_within_lines(spark):
+    verse = "\n".join(prose(k, 4) for k in range(50, 65))
+    said = ". ".join(prose(k, 7) for k in range(70, 80)) + "."
+    texts = [f"Title\n{verse}\nend", f"Other\n{verse}\nlast", f"One begins. {said} One ends.\nx", f"Two begins. {said} Two ends.\ny", "so it goes. " * 20]
+    got = {r.doc_id: r for r in passages.drop_repeated_passages(table(spark, texts)).collect()}
+    assert [got[i].text for i in range(4)] == [texts[0], "Other\nlast", texts[2], "Two begins. Two ends.\ny"]
+    assert [texts[1][x.start : x.end] for x in got[1].removed] == [verse]
+    assert [texts[3][x.start : x.end] for x in got[3].removed] == [said]
+    assert got[4].text.split() == "so it goes.".split() * 4
+
+
 def test_packing_round_trip(spark):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
