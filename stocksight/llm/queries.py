@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocksight.llm import decontaminate, language_model, lines, near_duplicates, packing, passages, quality, secrets, substrings
+from stocksight.llm import decontaminate, exact_copies, filter_audit, language_model, lines, near_duplicates, packing, passages, quality, secrets, substrings, vector_codes
 from stocksight.sources.tables import read_table
 
 #: Rank file in the tokenizer folder.
@@ -70,3 +70,18 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
     """Bytes of each document that a 50-byte string of an earlier document covers."""
     return substrings.repeated_bytes_report(read_table(spark, root, "documents"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove per language, in each order, and each one's share."""
+    return filter_audit.audit_filters(filter_audit.failed_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels")))
+
+
+def vector_compression(spark: SparkSession, root: str) -> DataFrame:
+    """Short code of each embedding and what it loses."""
+    return vector_codes.compression_report(read_table(spark, root, "embeddings"))
+
+
+def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of equal texts of each document, and the one of each group to keep."""
+    return exact_copies.exact_copies(read_table(spark, root, "documents"), ["doc_id"])
