@@ -291,61 +291,64 @@ def abc_xyz(sales: DataFrame, a_share: float = 0.80, b_share: float = 0.95, x_cv
     return j.join(cells, ["abc", "xyz"]).select("sku_id", "value", "cum_share", "abc", "cv", "xyz", "matrix_count")
 
 
-def promotion_calendar(panel: DataFrame, keys: Sequence[str] = ("product_id",)) -> DataFrame:
-    """Promotions as runs of consecutive discounted days per product (gaps-and-islands).
-
-    Returns (product_id, promo_type, start_date, end_date exclusive, discount_pct).
-    """
-    days = panel.groupBy(*keys, "date").agg(F.max("discount").alias("d")).filter(F.col("d") > 0)
-    w = Window.partitionBy(*keys).orderBy("date")
-    island = F.date_sub(F.col("date"), F.row_number().over(w).cast("int"))
-    runs = days.withColumn("_isl", island).groupBy(*keys, "_isl").agg(
-        F.min("date").alias("start_date"), F.date_add(F.max("date"), 1).alias("end_date"), F.max("d").cast("double").alias("discount_pct")
+def recorded_promotions(records: DataFrame) -> DataFrame:
+    """Promotions among landed ``records``: sku_id, promo_type, start_date, end_date (the day after the last; null while open-ended), discount_pct."""
+    rows = records.filter((F.col("kind") == "promotion") & F.col("sku_id").isNotNull() & F.col("start_date").isNotNull())
+    return rows.dropDuplicates(["record_id"]).select(
+        "sku_id", F.col("name").alias("promo_type"), "start_date", "end_date", F.col("value").alias("discount_pct")
     )
-    return runs.select(*keys, F.lit("discount").alias("promo_type"), "start_date", "end_date", "discount_pct")
 
 
-def holiday_calendar(panel: DataFrame) -> DataFrame:
-    """Days flagged as holiday or promotion on any store row."""
-    return panel.groupBy("date").agg(F.max("holiday_promotion").alias("h")).filter(F.col("h") > 0).select(
-        F.col("date").alias("holiday_date")
-    )
+def recorded_holidays(records: DataFrame) -> DataFrame:
+    """Public holidays among landed ``records``: holiday_date, name, country_code."""
+    rows = records.filter((F.col("kind") == "holiday") & F.col("start_date").isNotNull()).dropDuplicates(["record_id"])
+    return rows.select(F.col("start_date").alias("holiday_date"), "name", "country_code")
 
 
-def promo_flags(panel: DataFrame, promos: DataFrame, holidays: DataFrame, key: str = "product_id") -> DataFrame:
-    """Per SKU and day: promotion flag and discount (the largest overlapping promotion) and the holiday flag.
+def promo_flags(days: DataFrame, promos: DataFrame, holidays: DataFrame, bucket_days: int = 32) -> DataFrame:
+    """Per row of ``days`` (sku_id, date): whether a promotion runs, its discount, and whether the day is a holiday anywhere.
 
-    An equi-join on the SKU with the interval as a residual condition; a
-    promotion only meets the days of its own SKU.
+    Of promotions that overlap, the largest discount counts; one without a
+    recorded discount counts as 0. Both sides are cut into buckets of
+    ``bucket_days``, and promotions only meet the days of their SKU and
+    bucket, so the days of a SKU with very many rows spread over tasks.
     """
-    days = panel.select(key, "date").distinct()
-    p = promos.select(F.col(key).alias("_k"), "start_date", "end_date", "discount_pct")
-    cond = (days[key] == p["_k"]) & (days["date"] >= p["start_date"]) & (days["date"] < p["end_date"])
-    j = days.join(p, cond, "left").groupBy(key, "date").agg(F.max("discount_pct").alias("discount"))
-    h = holidays.select(F.col("holiday_date").alias("date"), F.lit(1).alias("holiday_flag"))
-    j = j.join(h, "date", "left")
-    return j.select(
-        F.col(key).alias("sku_id"),
+    days = days.select("sku_id", "date").distinct()
+    last = days.agg(F.max("date").alias("_last"))
+    bucket = F.floor(F.unix_date("date") / bucket_days)
+    running = promos.join(F.broadcast(last)).withColumn("_end", F.coalesce(F.least("end_date", F.date_add("_last", 1)), F.date_add("_last", 1)))
+    running = running.filter(F.col("start_date") < F.col("_end"))
+    first, final = (F.floor(F.unix_date(c) / bucket_days) for c in (F.col("start_date"), F.date_sub("_end", 1)))
+    running = running.select(F.col("sku_id").alias("_sku"), "start_date", "_end", F.coalesce("discount_pct", F.lit(0.0)).alias("discount_pct"), F.explode(F.sequence(first, final)).alias("_of"))
+    during = (F.col("sku_id") == F.col("_sku")) & (F.col("_bucket") == F.col("_of")) & (F.col("date") >= F.col("start_date")) & (F.col("date") < F.col("_end"))
+    found = days.withColumn("_bucket", bucket).join(running, during, "left").groupBy("sku_id", "date").agg(F.max("discount_pct").alias("_discount"))
+    free = holidays.select(F.col("holiday_date").alias("date"), F.lit(1).alias("_holiday")).distinct()
+    return found.join(free, "date", "left").select(
+        "sku_id",
         "date",
-        F.col("discount").isNotNull().cast("int").alias("promo_flag"),
-        F.coalesce(F.col("discount"), F.lit(0.0)).alias("discount"),
-        F.coalesce(F.col("holiday_flag"), F.lit(0)).alias("holiday_flag"),
+        F.col("_discount").isNotNull().cast("int").alias("promo_flag"),
+        F.coalesce("_discount", F.lit(0.0)).alias("discount"),
+        F.coalesce("_holiday", F.lit(0)).alias("holiday_flag"),
     )
 
 
-def upcoming_signals(promos: DataFrame, holidays: DataFrame, as_of: dt.date, days: int = 90, key: str = "product_id") -> DataFrame:
-    """Promotions overlapping [as_of, as_of + days) (half-open; empty ranges never match) and that year's holidays."""
+def upcoming_signals(promos: DataFrame, holidays: DataFrame, as_of: dt.date, days: int = 90) -> DataFrame:
+    """Promotions that run within [as_of, as_of + days), open-ended ones included and empty ranges not, and that year's holidays.
+
+    Columns: signal, sku_id, country_code, name, start_date, end_date (exclusive) and discount_pct.
+    """
     lo, hi = F.lit(as_of), F.lit(as_of + dt.timedelta(days=days))
-    p = promos.filter((F.col("start_date") < hi) & (F.col("end_date") > lo) & (F.col("start_date") < F.col("end_date")))
-    prom = p.select(
-        F.lit("promotion").alias("signal"), F.col(key).alias("sku_id"), "start_date", "end_date", "discount_pct"
+    end = F.coalesce("end_date", hi)
+    running = promos.filter((F.col("start_date") < hi) & (end > lo) & (F.col("start_date") < end))
+    planned = running.select(
+        F.lit("promotion").alias("signal"), "sku_id", F.lit(None).cast("string").alias("country_code"), F.col("promo_type").alias("name"),
+        "start_date", "end_date", "discount_pct",
     )
-    hol = holidays.filter(F.year("holiday_date") == as_of.year).select(
-        F.lit("holiday").alias("signal"), F.lit(None).cast("string").alias("sku_id"),
-        F.col("holiday_date").alias("start_date"), F.date_add("holiday_date", 1).alias("end_date"),
-        F.lit(None).cast("double").alias("discount_pct"),
+    free = holidays.filter(F.year("holiday_date") == as_of.year).select(
+        F.lit("holiday").alias("signal"), F.lit(None).cast("string").alias("sku_id"), "country_code", "name",
+        F.col("holiday_date").alias("start_date"), F.date_add("holiday_date", 1).alias("end_date"), F.lit(None).cast("double").alias("discount_pct"),
     )
-    return prom.unionByName(hol)
+    return planned.unionByName(free)
 
 
 def point_in_time_join(

@@ -299,6 +299,18 @@ def promote_models(metrics: DataFrame, max_mape: float = MAPE_GATE) -> DataFrame
     return j.select("model_version", "mape", "published_at", "passed", stage.alias("stage")).orderBy("model_version")
 
 
+def update_registry(known: DataFrame | None, stages: DataFrame) -> DataFrame:
+    """The model registry after a promotion run: new stages, and earlier versions that the run doesn't name.
+
+    A version in production that is no longer reported is archived, so there is one production model at most.
+    """
+    if known is None:
+        return stages
+    gone = known.join(stages.select("model_version"), "model_version", "left_anti")
+    stage = F.when(F.col("stage") == "Production", "Archived").otherwise(F.col("stage"))
+    return stages.unionByName(gone.withColumn("stage", stage))
+
+
 def series_trend_parameters(panel: DataFrame, keys: Sequence[str] = ("store_id", "product_id")) -> DataFrame:
     """Trend parameters per store x product series from its units sold (nulls skipped)."""
     w = Window.partitionBy(*keys).orderBy(F.desc("date"))

@@ -120,13 +120,17 @@ def abc_xyz(spark: SparkSession, root: str) -> DataFrame:
 
 
 def promo_flags(spark: SparkSession, root: str) -> DataFrame:
-    p = panel(spark, root)
-    return features.promo_flags(p, features.promotion_calendar(p), features.holiday_calendar(p))
+    """Promotion, discount and holiday flag of every SKU and day with inventory, from the recorded calendars."""
+    codes = common.raw(spark, root, "sku_catalog").select(F.col("id").alias("sku_id"), F.col("sku").alias("product_id"))
+    days = panel(spark, root).select("product_id", "date").distinct().join(codes, "product_id")
+    records = common.raw(spark, root, "external_records")
+    return features.promo_flags(days, features.recorded_promotions(records), features.recorded_holidays(records))
 
 
 def upcoming_signals(spark: SparkSession, root: str) -> DataFrame:
-    p = panel(spark, root)
-    return features.upcoming_signals(features.promotion_calendar(p), features.holiday_calendar(p), common.AS_OF)
+    """Promotions of the next 90 days and the year's public holidays."""
+    records = common.raw(spark, root, "external_records")
+    return features.upcoming_signals(features.recorded_promotions(records), features.recorded_holidays(records), common.AS_OF)
 
 
 def point_in_time_features(spark: SparkSession, root: str) -> DataFrame:

@@ -1,17 +1,15 @@
-"""Scheduled jobs that write tables: market run, daily forecast, rebalancing and supplier monitoring.
-
-Each job reads the raw tables under ``root`` and the current state tables
-under ``out`` (the live price snapshot, alerts, stored forecasts, purchase
-orders, stock positions, supplier master), and writes the new state as a new
-version ``<out>/<table>/version=<run id>``; readers take the newest version.
-A job never rewrites the folder it reads, so a failed run leaves the previous
-state intact, and rerunning a job for the same day reproduces the same rows.
+"""Scheduled jobs that write tables: market run, daily forecast, rebalancing, supplier monitoring and master data.
+
+Each job reads the raw tables under ``root`` and its state tables under ``out``
+(the live price snapshot, stored forecasts, purchase orders, stock positions,
+supplier master) as they stood before the run, and writes them as the state
+after it. So a failed run leaves the previous state intact, and running a job
+again for the same time gives the same rows. To the alerts, each run adds its own.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,30 +18,7 @@ from stocksight.operators import forecasting, market, planning, suppliers
 from stocksight.plans import common, forecast as forecast_plans
 from stocksight.plans import planning as planning_plans
 from stocksight.plans.market import _parsed
-
-
-def _versions(path: str) -> list[str]:
-    if not os.path.isdir(path):
-        return []
-    return sorted(d for d in os.listdir(path) if d.startswith("version="))
-
-
-def read_state(spark: SparkSession, out: str, table: str, fallback: DataFrame | None = None) -> DataFrame | None:
-    """The newest version of a state table, or ``fallback`` when none was written yet."""
-    path = f"{out.rstrip('/')}/{table}"
-    vs = _versions(path)
-    if not vs:
-        return fallback
-    return spark.read.parquet(f"{path}/{vs[-1]}")
-
-
-def write_state(df: DataFrame, out: str, table: str, run_id: str) -> str:
-    """Write ``df`` as the next version of ``table`` (a new folder; the versions it was read from stay untouched)."""
-    path = f"{out.rstrip('/')}/{table}"
-    seq = len(_versions(path)) + 1
-    target = f"{path}/version={seq:06d}-{run_id}"
-    df.write.mode("errorifexists").parquet(target)
-    return target
+from stocksight.sources.state import read_entries, read_state, write_state
 
 
 def _run_id(day: dt.date, step: str = "") -> str:
@@ -57,21 +32,17 @@ def run_market(spark: SparkSession, root: str, out: str, as_of: dt.date = common
     """Upsert the live price snapshot, derive signals, append market alerts once per day, write the digest."""
     catalog = common.raw(spark, root, "commodity_catalog")
     fresh = market.live_prices(_parsed(spark, root), catalog)
-    current = read_state(spark, out, "live_commodity_prices")
+    current = read_state(spark, out, "live_commodity_prices", before=as_of)
     live = fresh if current is None else market.upsert(current, fresh, ["date", "commodity_name"])
-    rid = _run_id(as_of)
-    paths = {"live_commodity_prices": write_state(live, out, "live_commodity_prices", rid)}
-    live = read_state(spark, out, "live_commodity_prices")
+    paths = {"live_commodity_prices": write_state(live, out, "live_commodity_prices", as_of)}
+    live = spark.read.parquet(paths["live_commodity_prices"])
     signals = market.price_signals(catalog, live, as_of)
     paths["price_signals"] = f"{out.rstrip('/')}/price_signals/run_date={as_of.isoformat()}"
     # The signals as one JSON object keyed by commodity (the catalogue is fixed, so this is one small row).
     fields = F.struct(*[c for c in signals.columns if c != "commodity"])
     keyed = signals.agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("commodity", fields)))).alias("json"))
     keyed.write.mode("overwrite").text(paths["price_signals"])
-    alerts = market.market_alerts(signals, as_of)
-    existing = read_state(spark, out, "alerts")
-    table = alerts if existing is None else market.append_alerts(existing, alerts)
-    paths["alerts"] = write_state(table, out, "alerts", rid + "-market")
+    paths["alerts"] = write_state(market.market_alerts(signals, as_of), out, "alerts", as_of, "market")
     digest = market.market_digest(signals, as_of)
     paths["market_digest"] = f"{out.rstrip('/')}/market_digest/run_date={as_of.isoformat()}"
     digest.write.mode("overwrite").parquet(paths["market_digest"])
@@ -90,9 +61,9 @@ def run_forecast(spark: SparkSession, root: str, out: str, run_at: dt.datetime |
     staged = f"{base}/staging/sales_history/year={run_date.year}/month={run_date.month:02d}/day={run_date.day:02d}"
     history.write.mode("overwrite").parquet(staged)
     new_rows = forecast_plans.demand_forecast_run(spark, root, run_at)
-    stored = read_state(spark, out, "demand_forecasts", common.raw(spark, root, "demand_forecasts"))
+    stored = read_state(spark, out, "demand_forecasts", common.raw(spark, root, "demand_forecasts"), before=run_at)
     table = forecasting.replace_run(stored, new_rows, run_date)
-    paths = {"staged_history": staged, "demand_forecasts": write_state(table, out, "demand_forecasts", _run_id(run_date))}
+    paths = {"staged_history": staged, "demand_forecasts": write_state(table, out, "demand_forecasts", run_at)}
     event = new_rows.agg(F.count_distinct("sku_id").cast("int").alias("n_skus")).select(
         F.lit("ops.forecast_updates").alias("topic"),
         F.lit("forecast_update").alias("key"),
@@ -117,7 +88,7 @@ def run_rebalancing(spark: SparkSession, root: str, out: str, as_of: dt.date = c
     """Needs, safety-stock updates, transfers, draft orders and budget approval, each staged; state tables versioned."""
     rid = _run_id(as_of)
     base = out.rstrip("/")
-    positions = read_state(spark, out, "stock_positions", common.raw(spark, root, "stock_positions"))
+    positions = read_state(spark, out, "stock_positions", common.raw(spark, root, "stock_positions"), before=as_of)
 
     def raw(name: str) -> DataFrame:
         return common.raw(spark, root, name)
@@ -133,7 +104,7 @@ def run_rebalancing(spark: SparkSession, root: str, out: str, as_of: dt.date = c
     safety.write.mode("overwrite").parquet(f"{stage}/safety_stock")
     safety = spark.read.parquet(f"{stage}/safety_stock")
     updated = planning.apply_safety_stock(positions, safety)
-    paths = {"stock_positions": write_state(updated, out, "stock_positions", rid)}
+    paths = {"stock_positions": write_state(updated, out, "stock_positions", as_of)}
     transfers = planning.transfer_orders(needs, positions)
     transfers.write.mode("overwrite").parquet(f"{stage}/transfers")
     transfers = spark.read.parquet(f"{stage}/transfers")
@@ -141,7 +112,7 @@ def run_rebalancing(spark: SparkSession, root: str, out: str, as_of: dt.date = c
     approval = planning.budget_approval(drafts)
     approval.write.mode("overwrite").parquet(f"{stage}/budget_approval")
     approval = spark.read.parquet(f"{stage}/budget_approval")
-    orders = read_state(spark, out, "purchase_orders", raw("purchase_orders"))
+    orders = read_state(spark, out, "purchase_orders", raw("purchase_orders"), before=as_of)
     new_po = drafts.join(approval.select("po_number", "final_status"), "po_number").select(
         F.col("po_number").alias("id"),
         "po_number",
@@ -153,9 +124,9 @@ def run_rebalancing(spark: SparkSession, root: str, out: str, as_of: dt.date = c
         F.lit(None).cast("timestamp_ntz").alias("promised_delivery_date"),
         F.lit(None).cast("timestamp_ntz").alias("actual_delivery_date"),
     )
-    # A rerun on the same day finds its po_numbers already present and inserts nothing again.
+    # Numbers that an earlier run has used are not ordered again.
     fresh = new_po.join(orders.select("po_number"), "po_number", "left_anti").select(*orders.columns)
-    paths["purchase_orders"] = write_state(orders.unionByName(fresh), out, "purchase_orders", rid)
+    paths["purchase_orders"] = write_state(orders.unionByName(fresh), out, "purchase_orders", as_of)
     summary = planning.rebalancing_summary(needs, safety, transfers, drafts, as_of)
     paths["rebalancing_summary"] = f"{stage}/summary"
     summary.write.mode("overwrite").parquet(paths["rebalancing_summary"])
@@ -166,9 +137,7 @@ def run_rebalancing(spark: SparkSession, root: str, out: str, as_of: dt.date = c
         F.lit("Procurement").alias("category"), F.lit(False).alias("read"), F.lit(False).alias("resolved"),
         F.lit(as_of.isoformat() + " 00:00:00").cast("timestamp_ntz").alias("created_at"),
     )
-    existing = read_state(spark, out, "alerts")
-    alerts = breach if existing is None else market.append_alerts(existing, breach)
-    paths["alerts"] = write_state(alerts, out, "alerts", rid + "-rebalancing")
+    paths["alerts"] = write_state(breach, out, "alerts", as_of, "rebalancing")
     return paths
 
 
@@ -180,29 +149,42 @@ def run_supplier_monitoring(spark: SparkSession, root: str, out: str, run_at: dt
     run_at = run_at or dt.datetime.combine(common.AS_OF, dt.time(0, 0))
     rid = run_at.strftime("%Y%m%d%H")
     base = out.rstrip("/")
-    master = read_state(spark, out, "supplier_master", common.raw(spark, root, "supplier_master"))
+    master = read_state(spark, out, "supplier_master", common.raw(spark, root, "supplier_master"), before=run_at)
     perf = suppliers.supplier_performance(master, common.raw(spark, root, "purchase_orders"), run_at.date())
     scored = suppliers.supplier_risk_scores(perf, master)
     snap = f"{base}/staging/supplier_scores/year={run_at.year}/month={run_at.month:02d}/day={run_at.day:02d}/hour={run_at.hour:02d}"
     scored.write.mode("overwrite").parquet(snap)
     scored = spark.read.parquet(snap)
-    history = f"{base}/supplier_risk_history/run={rid}"
-    suppliers.risk_history_rows(scored, run_at).write.mode("overwrite").parquet(history)
-    paths = {"scores": snap, "history": history}
-    paths["supplier_master"] = write_state(suppliers.refresh_master(master, scored), out, "supplier_master", rid)
+    paths = {"scores": snap, "supplier_master": write_state(suppliers.refresh_master(master, scored), out, "supplier_master", run_at)}
     features = suppliers.supplier_features(scored, perf, run_at.date())
     paths["features"] = f"{base}/feature_store/supplier_features/run={rid}"
     features.write.mode("overwrite").parquet(paths["features"])
     factors = scored.select("supplier_id", *[f"factors.{f}" for f in suppliers.FACTORS])
     anomalies = suppliers.supplier_anomalies(scored, suppliers.isolation_outliers(factors, "supplier_id", list(suppliers.FACTORS)))
+    paths["history"] = write_state(suppliers.risk_history_rows(scored, anomalies, run_at), out, "supplier_risk_history", run_at)
     report = suppliers.supplier_risk_report(scored, anomalies, run_at.date())
     paths["report"] = f"{base}/staging/supplier_report/run={rid}"
     report.write.mode("overwrite").parquet(paths["report"])
     alert = suppliers.risk_alert(spark.read.parquet(paths["report"]))
-    existing = read_state(spark, out, "alerts")
-    table = alert if existing is None else market.append_alerts(existing, alert)
-    paths["alerts"] = write_state(table, out, "alerts", rid + "-suppliers")
+    paths["alerts"] = write_state(alert, out, "alerts", run_at, "suppliers")
     return paths
 
 
-__all__ = ["run_forecast", "run_market", "run_rebalancing", "run_supplier_monitoring", "read_state"]
+# ---------------------------------------------------------------- registry and master data
+
+
+def run_model_promotion(spark: SparkSession, root: str, out: str, as_of: dt.date = common.AS_OF) -> dict[str, str]:
+    """Write the stage of each model version to the registry; versions that are no longer reported keep theirs, archived."""
+    stages = forecast_plans.promote_models(spark, root)
+    known = read_state(spark, out, "model_registry", before=as_of)
+    return {"model_registry": write_state(forecasting.update_registry(known, stages), out, "model_registry", as_of)}
+
+
+def run_master_checks(spark: SparkSession, root: str, out: str, as_of: dt.date = common.AS_OF) -> dict[str, str]:
+    """Write supplier and SKU rows that break a field rule to the quarantine table, whole and with the rules they break."""
+    master, products = common.raw(spark, root, "supplier_master"), common.raw(spark, root, "sku_catalog")
+    rejects = suppliers.quarantined_records(master, products)
+    return {"quarantine": write_state(rejects, out, "quarantine", as_of)}
+
+
+__all__ = ["read_entries", "read_state", "run_forecast", "run_market", "run_master_checks", "run_model_promotion", "run_rebalancing", "run_supplier_monitoring"]

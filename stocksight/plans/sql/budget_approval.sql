@@ -8,7 +8,7 @@ prim AS (
     WHERE s.is_primary GROUP BY 1
 ),
 nj AS (
-    SELECT p.sku_id, p.warehouse_id, CAST(c.unit_cost AS DOUBLE) AS unit_cost, p.quantity_on_hand + p.quantity_in_transit AS eff,
+    SELECT p.sku_id, p.warehouse_id, coalesce(CAST(c.unit_cost AS DOUBLE), 0) AS unit_cost, p.quantity_on_hand + p.quantity_in_transit AS eff,
         p.reorder_point, p.safety_stock, f.demand,
         CASE WHEN m.lead_time_days IS NULL OR m.lead_time_days = 0 THEN 14.0 ELSE CAST(m.lead_time_days AS DOUBLE) END AS lead, pr.supplier_id
     FROM pos p JOIN sku_catalog c ON c.id = p.sku_id LEFT JOIN fc f ON f.sku_id = p.sku_id
@@ -18,7 +18,7 @@ nj AS (
 needs AS (
     SELECT sku_id, warehouse_id, unit_cost, supplier_id, round(reorder_point - eff, 2) AS shortfall,
         round(greatest(reorder_point - eff + coalesce(safety_stock, 0), CASE WHEN demand IS NULL OR demand = 0 THEN 10.0 ELSE demand END * lead), 0) AS rec,
-        CASE WHEN eff / greatest(CASE WHEN demand IS NULL OR demand = 0 THEN 1.0 ELSE demand END, 1.0) < lead THEN 'critical' ELSE 'normal' END AS urgency
+        CASE WHEN eff / greatest(coalesce(demand, 10.0), 1.0) < lead THEN 'critical' ELSE 'normal' END AS urgency
     FROM nj
 ),
 cands AS (

@@ -8,7 +8,7 @@ prim AS (
     WHERE s.is_primary GROUP BY 1
 ),
 j AS (
-    SELECT p.sku_id, p.warehouse_id, c.sku AS sku_code, c.category, CAST(c.unit_cost AS DOUBLE) AS unit_cost,
+    SELECT p.sku_id, p.warehouse_id, c.sku AS sku_code, c.category, coalesce(CAST(c.unit_cost AS DOUBLE), 0) AS unit_cost,
         p.quantity_on_hand + p.quantity_in_transit AS eff, p.reorder_point, p.safety_stock, f.demand,
         CASE WHEN m.lead_time_days IS NULL OR m.lead_time_days = 0 THEN 14.0 ELSE CAST(m.lead_time_days AS DOUBLE) END AS lead,
         pr.supplier_id
@@ -18,12 +18,12 @@ j AS (
 ),
 k AS (
     SELECT *, reorder_point - eff AS sf,
-        eff / greatest(CASE WHEN demand IS NULL OR demand = 0 THEN 1.0 ELSE demand END, 1.0) AS dos,
+        eff / greatest(coalesce(demand, 10.0), 1.0) AS dos,
         greatest(reorder_point - eff + coalesce(safety_stock, 0), CASE WHEN demand IS NULL OR demand = 0 THEN 10.0 ELSE demand END * lead) AS qty
     FROM j
 )
 SELECT sku_id, warehouse_id, sku_code, category, unit_cost, eff AS effective_stock, reorder_point, round(sf, 2) AS shortfall,
-    round(dos, 1) AS days_of_stock, demand AS daily_demand, lead AS lead_time_days, round(qty, 0) AS recommended_order_qty,
-    round(qty * coalesce(unit_cost, 0), 2) AS estimated_cost, supplier_id,
+    round(dos, 1) AS days_of_stock, coalesce(demand, 10.0) AS daily_demand, lead AS lead_time_days, round(qty, 0) AS recommended_order_qty,
+    round(qty * unit_cost, 2) AS estimated_cost, supplier_id,
     CASE WHEN dos < lead THEN 'critical' ELSE 'normal' END AS urgency
 FROM k

@@ -21,7 +21,7 @@ def supplier_monitoring_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def supplier_external_risk(spark: SparkSession, root: str) -> DataFrame:
-    return suppliers.supplier_external_risk(_master(spark, root))
+    return suppliers.supplier_external_risk(_master(spark, root), common.raw(spark, root, "external_records"), common.AS_OF)
 
 
 def supplier_isolation_outliers(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,10 @@ RAW_TABLES = (
     "sku_sourcing",
     "purchase_orders",
     "demand_forecasts",
+    "purchase_order_lines",
+    "external_records",
+    "training_runs",
+    "hub_log",
     "stream_messages",
     "documents",
     "embeddings",

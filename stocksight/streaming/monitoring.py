@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocksight.functions import div, running_total
+from stocksight.functions import div
 from stocksight.streaming import decode
 
 WINDOW = "5 minutes"
 SLIDE = "1 minute"
+#: Channels of the live-update hub.
+CHANNELS = ("agent_activity", "alerts", "kpi_updates", "decisions", "inventory", "forecasting", "risk", "all")
 
 
 def _ntz_to_utc(c: Column) -> Column:
@@ -91,84 +93,47 @@ def demand_spike_alerts(sensed: DataFrame) -> DataFrame:
     )
 
 
-def alert_count_events(alerts: DataFrame, as_of_ts: Column) -> DataFrame:
-    """Counter events from the alert table: an add when raised, an acknowledge when it expired before ``as_of``."""
-    adds = alerts.select("severity", F.col("raised_at").alias("ts"), F.lit("add").alias("action"), "alert_id")
-    acks = alerts.filter(F.col("expires_at").isNotNull() & (F.col("expires_at") <= as_of_ts)).select(
-        "severity", F.col("expires_at").alias("ts"), F.lit("acknowledge").alias("action"), "alert_id"
-    )
-    return adds.unionByName(acks).filter(F.col("ts").isNotNull())
-
+def open_alert_counts(log: DataFrame) -> DataFrame:
+    """Alerts per severity that the panel's ``log`` added and nobody has acknowledged: severity, added, acknowledged, unacknowledged.
 
-def open_alert_counts(events: DataFrame) -> DataFrame:
-    """Unacknowledged alerts per severity under add (+1), acknowledge (-1, never below 0) and acknowledge_all (reset).
-
-    The floored counter c_t = max(0, c_(t-1) + d_t) equals S_t - min(0, min_j S_j)
-    over the prefix sums S of d after the last reset, so the final count needs
-    prefix sums (one distributed sort) and grouped minima only.
+    An acknowledgement counts once, for the alert it names, if that was added
+    before; acknowledge_all counts for all alerts added before. Actions are
+    taken in the order of their time, then log_id. So no count falls below zero,
+    and it takes one grouped maximum instead of a counter that steps through the log.
     """
-    resets = events.filter(F.col("action") == "acknowledge_all").agg(F.max("ts").alias("_reset"))
-    ev = events.filter(F.col("action") != "acknowledge_all").crossJoin(F.broadcast(resets))
-    ev = ev.filter(F.col("_reset").isNull() | (F.col("ts") > F.col("_reset")))
-    ev = ev.withColumn("d", F.when(F.col("action") == "add", F.lit(1)).otherwise(F.lit(-1)))
-    kind = F.when(F.col("action") == "add", 0).otherwise(1)
-    cum = running_total(ev.withColumn("_k", kind), [F.col("severity"), F.col("ts"), F.col("_k"), F.col("alert_id")], "d", "_G")
-    start = cum.groupBy("severity").agg(F.min_by(F.col("_G") - F.col("d"), F.struct("ts", "_k", "alert_id")).alias("_G0"))
-    j = cum.join(start, "severity").withColumn("_seg", F.col("_G") - F.col("_G0"))
-    out = j.groupBy("severity").agg(
-        F.max_by("_seg", F.struct("ts", "_k", "alert_id")).alias("_last"),
-        F.min("_seg").alias("_min"),
-        F.count_if(F.col("action") == "add").alias("added"),
-        F.count_if(F.col("action") == "acknowledge").alias("acknowledged"),
-    )
-    return out.select(
-        "severity",
-        (F.col("_last") - F.least(F.lit(0), F.col("_min"))).cast("bigint").alias("unacknowledged"),
-        "added",
-        "acknowledged",
-    ).orderBy("severity")
+    rows = log.filter(F.col("kind") == "alert").dropDuplicates(["log_id"]).withColumn("_at", F.struct("occurred_at", "log_id"))
+    added = rows.filter(F.col("action") == "add").select("alert_id", "severity", "_at")
+    named = rows.filter((F.col("action") == "acknowledge") & F.col("alert_id").isNotNull()).groupBy("alert_id").agg(F.max("_at").alias("_named"))
+    everything = rows.filter(F.col("action") == "acknowledge_all").agg(F.max("_at").alias("_all"))
+    marked = added.join(named, "alert_id", "left").join(F.broadcast(everything))
+    seen = F.coalesce(F.col("_named") > F.col("_at"), F.lit(False)) | F.coalesce(F.col("_all") > F.col("_at"), F.lit(False))
+    counts = marked.groupBy("severity").agg(F.count("*").alias("added"), F.count_if(seen).alias("acknowledged"))
+    return counts.withColumn("unacknowledged", F.col("added") - F.col("acknowledged")).orderBy("severity")
 
 
 def hub_deliveries(log: DataFrame) -> DataFrame:
-    """Who receives each event of the live-update hub: columns event_id, user_id.
+    """Each event of the live-update hub with every open connection that it reaches.
 
-    ``log`` holds open connections (user_id, channels) and sent events, which
-    target all connected users but perhaps one, a channel or one user. Every
-    user also follows a channel of their own and one that all share, so each
-    kind of target is the same join.
+    ``log`` holds connections with the channels they subscribe to, and events
+    that target all connections but one user's, a channel or one user. A
+    connection that names no valid channel gets everything. Every connection
+    also follows a channel of its user and one that all share, so each kind of
+    target is the same join. Repeated rows count once.
     """
     everyone, own = F.lit("@everyone"), F.concat(F.lit("@user:"), F.col("user_id"))
-    follows = F.concat(F.coalesce("channels", F.array().cast("array<string>")), F.array(everyone, own))
-    connected = log.filter((F.col("kind") == "connection") & F.col("user_id").isNotNull())
-    events = log.filter(F.col("kind") == "event").dropDuplicates(["log_id"]).select(
-        F.col("log_id").alias("event_id"),
-        F.when(F.col("target") == "all", everyone).when(F.col("target") == "user", own).otherwise(F.col("channel")).alias("channel"),
-        F.when(F.col("target") == "user", F.col("user_id")).alias("target_user"),
-        "exclude_user",
+    valid = F.array_intersect(F.coalesce("channels", F.array().cast("array<string>")), F.array(*map(F.lit, CHANNELS)))
+    valid = F.when(F.size(valid) > 0, valid).otherwise(F.array(F.lit("all")))
+    connected = log.filter(F.col("kind") == "connection").dropDuplicates(["log_id"]).select(
+        F.col("log_id").alias("connection_log_id"), "connection_id", "user_id", F.explode(F.concat(valid, F.array(everyone), F.array_compact(F.array(own)))).alias("follows")
     )
-    return fan_out(events, connected.select("user_id", F.explode(follows).alias("channel")))
-
-
-def fan_out(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """One delivery per (event, subscriber) of the event's channel or of ``all``; targeted events go to one user or everyone but one.
-
-    ``events`` has event_id, channel, target_user (deliver only to this user)
-    and exclude_user (deliver to everyone but this user). Subscriptions are
-    de-duplicated per (user, channel) and joined on the channel, so an event
-    meets only its own channel's subscribers, never every user.
-    """
-    subs = subscriptions.select("user_id", "channel").distinct()
-    # Each event is offered on its own channel and on "all"; an equi-join on the channel finds the subscribers.
-    offered = events.select(
-        "event_id", "target_user", "exclude_user", F.explode(F.array(F.col("channel"), F.lit("all"))).alias("channel")
-    )
-    base = offered.join(subs, "channel").select("event_id", "user_id", "target_user", "exclude_user").dropDuplicates(
-        ["event_id", "user_id"]
-    )
-    keep = (F.col("target_user").isNull() | (F.col("user_id") == F.col("target_user"))) & (
-        F.col("exclude_user").isNull() | (F.col("user_id") != F.col("exclude_user"))
-    )
-    return base.filter(keep).select("event_id", "user_id")
+    to_channel = F.when(F.col("channel") == "all", F.array("channel")).otherwise(F.array_compact(F.array(F.col("channel"), F.lit("all"))))
+    to = F.when(F.col("target") == "all", F.array(everyone)).when(F.col("target") == "user", F.array(own)).when(F.col("target") == "channel", to_channel)
+    excluded = F.when(F.col("target") == "all", F.col("exclude_user"))
+    events = log.filter(F.col("kind") == "event").dropDuplicates(["log_id"])
+    events = events.select(F.col("log_id").alias("event_id"), "event_type", excluded.alias("_excluded"), F.explode(to).alias("follows"))
+    reached = events.join(connected, "follows").filter(~F.coalesce(F.col("user_id") == F.col("_excluded"), F.lit(False)))
+    # A connection that follows both the event's channel and all gets the event once.
+    return reached.select("event_id", "connection_log_id", "connection_id", "user_id", "event_type").dropDuplicates(["event_id", "connection_log_id"])
 
 
 def po_event_messages(orders: DataFrame, topic: str = "ops.po_events") -> DataFrame:
@@ -195,13 +160,6 @@ def po_event_messages(orders: DataFrame, topic: str = "ops.po_events") -> DataFr
     )
 
 
-def publish_once(messages: DataFrame, already: DataFrame | None) -> DataFrame:
-    """The messages not yet in the topic sink (by key), so republishing adds nothing."""
-    if already is None:
-        return messages
-    return messages.join(already.select("key").distinct(), "key", "left_anti").select(*messages.columns)
-
-
 def demand_windows_stream(raw_stream: DataFrame, out_path: str, checkpoint: str, lateness: str = "48 hours", available_now: bool = True):
     """Stream the 15-minute demand sums per SKU into a window table; signals up to ``lateness`` late still count.
 

@@ -12,7 +12,7 @@ import pandas as pd
 TABLES = (
     "order_lines", "store_inventory", "supplier_survey", "commodity_catalog", "quote_payloads", "supplier_master",
     "sku_catalog", "stock_positions", "sku_sourcing", "purchase_orders", "demand_forecasts", "stream_messages",
-    "documents", "embeddings", "conversations",
+    "documents", "embeddings", "conversations", "purchase_order_lines", "external_records", "training_runs", "hub_log",
 )
 
 

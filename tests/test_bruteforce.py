@@ -39,55 +39,34 @@ def test_event_rates_counts_exact_and_percentiles_close(spark, data_root):
     assert np.allclose(g["rate_per_s"].to_numpy(), w["messages"].to_numpy() / 300)
 
 
-def _counter(events):
-    """Sequential floored counter per severity: add +1, acknowledge -1 (never below 0), acknowledge_all resets."""
-    counts, added, acked = {}, {}, {}
-    for sev, _, action, _ in sorted(events, key=lambda e: (e[1], 0 if e[2] == "add" else 1, e[3] or "")):
-        if action == "acknowledge_all":
-            counts = {k: 0 for k in counts}
-            added = {k: 0 for k in added}
-            acked = {k: 0 for k in acked}
-            continue
-        counts.setdefault(sev, 0)
-        added.setdefault(sev, 0)
-        acked.setdefault(sev, 0)
+def _panel_counts(actions):
+    """The panel's counters, stepped through action by action."""
+    alerts, counts = [], {}
+    for _, _, action, alert_id, severity in sorted(set(actions), key=lambda a: (a[1], a[0])):
         if action == "add":
-            counts[sev] += 1
-            added[sev] += 1
-        else:
-            counts[sev] = max(0, counts[sev] - 1)
-            acked[sev] += 1
+            alerts.append([alert_id, severity, False])
+            counts[severity] = counts.get(severity, 0) + 1
+        for alert in alerts:
+            if not alert[2] and (action == "acknowledge_all" or (action == "acknowledge" and alert[0] == alert_id)):
+                alert[2] = True
+                counts[alert[1]] -= 1
     return counts
 
 
-def test_open_alert_counts_match_sequential_counter(spark):
+def test_open_alert_counts_match_the_panel(spark):
     base = dt.datetime(2026, 1, 1)
     rng = np.random.default_rng(1)
-    events = []
-    for i in range(300):
-        sev = ["HIGH", "LOW", "CRITICAL"][int(rng.integers(0, 3))]
-        action = "add" if rng.random() < 0.55 else "acknowledge"
-        events.append((sev, base + dt.timedelta(minutes=int(i * 7 + rng.integers(0, 5))), action, f"a{i:04d}"))
-    events.append(("HIGH", base + dt.timedelta(minutes=700), "acknowledge_all", None))
-    df = spark.createDataFrame(events, "severity string, ts timestamp, action string, alert_id string").repartition(4)
-    got = {r.severity: r.unacknowledged for r in monitoring.open_alert_counts(df).collect()}
-    after = [e for e in events if e[1] > base + dt.timedelta(minutes=700)]
-    want = _counter(after)
-    assert {k: v for k, v in got.items()} == {k: want.get(k, 0) for k in got}
-    assert all(v >= 0 for v in got.values())
-
-
-def test_fan_out_delivers_once_per_subscriber(spark):
-    subs = spark.createDataFrame(
-        [("u1", "alerts"), ("u2", "all"), ("u3", "alerts"), ("u3", "all"), ("u1", "alerts")], "user_id string, channel string"
-    )
-    events = spark.createDataFrame(
-        [("e1", "alerts", None, None), ("e2", "alerts", "u3", None), ("e3", "alerts", None, "u1"), ("e4", "orders", None, None)],
-        "event_id string, channel string, target_user string, exclude_user string",
-    )
-    got = sorted((r.event_id, r.user_id) for r in monitoring.fan_out(events, subs).collect())
-    want = [("e1", "u1"), ("e1", "u2"), ("e1", "u3"), ("e2", "u3"), ("e3", "u2"), ("e3", "u3"), ("e4", "u2"), ("e4", "u3")]
-    assert got == want
+    actions = []
+    for i in range(400):  # made-up actions, some for alerts that are added later or never
+        kind = ["add", "acknowledge", "acknowledge_all"][int(rng.choice(3, p=[0.55, 0.44, 0.01]))]
+        severity = ["critical", "warning", "info"][int(rng.integers(0, 3))] if kind == "add" else None
+        alert_id = None if kind == "acknowledge_all" else f"a{int(rng.integers(0, 250))}"
+        actions.append((i, base + dt.timedelta(minutes=int(i // 3)), kind, alert_id, severity))
+    actions += actions[:30]
+    log = spark.createDataFrame([(*a, "alert") for a in actions], "log_id long, occurred_at timestamp, action string, alert_id string, severity string, kind string")
+    got = {r.severity: r.unacknowledged for r in monitoring.open_alert_counts(log.repartition(4)).collect()}
+    assert got == _panel_counts(actions)
+    assert min(got.values()) >= 0
 
 
 def test_po_events_round_trip(spark, data_root):
@@ -104,8 +83,6 @@ def test_po_events_round_trip(spark, data_root):
         assert v["payload"]["currency"] == o.currency.upper()
         assert abs(v["payload"]["total_amount"] - float(o.total_amount)) < 1e-9
         assert v["timestamp"] == o.created_at.isoformat() + "+00:00"
-    again = monitoring.publish_once(streams.publish_po_events(spark, root), streams.publish_po_events(spark, root))
-    assert again.count() == 0
 
 
 def test_chunks_reassemble_whole_texts(spark):

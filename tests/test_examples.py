@@ -105,8 +105,8 @@ def test_reorder_transfer_and_order_example(spark):
     positions, products, forecasts, sourcing, master = _planning_inputs(spark)
     needs = planning.reorder_needs(positions, products, forecasts, sourcing, master, dt.date(2026, 7, 1))
     n = needs.first()
-    # Without a forecast the order quantity uses 10 units a day, the days of stock divide by 1.
-    assert (n.shortfall, n.days_of_stock, n.recommended_order_qty, n.estimated_cost, n.urgency) == (70.0, 30.0, 140.0, 560.0, "normal")
+    # Without a forecast the order quantity uses 10 units a day, and so do the days of stock.
+    assert (n.shortfall, n.days_of_stock, n.recommended_order_qty, n.estimated_cost, n.urgency) == (70.0, 3.0, 140.0, 560.0, "critical")
     with_fc = spark.createDataFrame(
         [("K1", dt.date(2026, 7, 2), 10.0, 8.0, 12.0, "m", dt.datetime(2026, 7, 1))],
         "sku_id string, date date, predicted double, lower_bound double, upper_bound double, model_version string, created_at timestamp",

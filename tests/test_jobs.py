@@ -1,23 +1,28 @@
-"""The table-writing jobs: a second run of the same day adds no alerts, orders or forecasts twice."""
+"""The table-writing jobs: a second run of the same day gives the same tables, a later day goes on from them."""
 
+import datetime as dt
 import json
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from stocksight.operators import forecasting, suppliers
 from stocksight.plans import jobs
 
 
 def test_jobs_are_idempotent(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
     out = tempfile.mkdtemp(prefix="jobs-")
+    scores = []
     for _ in range(2):
         m = jobs.run_market(spark, root, out)
         f = jobs.run_forecast(spark, root, out)
         r = jobs.run_rebalancing(spark, root, out)
         s = jobs.run_supplier_monitoring(spark, root, out)
-    alerts = jobs.read_state(spark, out, "alerts")
+        scores.append(sorted(map(tuple, spark.read.parquet(s["scores"]).select("supplier_id", "risk_score", "previous_score", "delta").collect())))
+    assert scores[0] == scores[1] and any(row[3] for row in scores[0])
+    alerts = jobs.read_entries(spark, out, "alerts")
     assert alerts.count() == alerts.select("title", "created_at").distinct().count()
     pos = jobs.read_state(spark, out, "purchase_orders").filter(F.col("po_number").startswith("PO-20260701-"))
     assert pos.count() == pos.select("id").distinct().count() > 0
@@ -35,3 +40,37 @@ def test_jobs_are_idempotent(spark, data_root):
     )
     assert joined.count() > 0 and joined.filter(F.abs(F.col("m") - F.col("s")) > 0.006).count() == 0
     assert spark.read.parquet(r["rebalancing_summary"]).count() == 1 and spark.read.parquet(f["forecast_update_event"]).count() == 1
+    history = jobs.read_state(spark, out, "supplier_risk_history")
+    assert history.count() == len(scores[0]) and 0 < history.filter("is_anomaly").count() < len(scores[0])
+
+
+def test_registry_and_quarantine(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    out = tempfile.mkdtemp(prefix="jobs-")
+    for day in (1, 1, 2):
+        jobs.run_model_promotion(spark, root, out, dt.date(2026, 7, day))
+        jobs.run_master_checks(spark, root, out, dt.date(2026, 7, day))
+    registry = jobs.read_state(spark, out, "model_registry").collect()
+    assert len(registry) == len({r.model_version for r in registry}) > 0
+    assert sum(r.stage == "Production" for r in registry) == 1
+    assert jobs.read_state(spark, out, "quarantine").count() == 0
+
+
+def test_rejects_are_quarantined_whole(spark):
+    master = spark.createDataFrame(
+        [("V1", "Acme", "DE", 1, 10.0), ("V2", None, "Germany", 1, 10.0)], "id string, name string, country string, tier int, risk_score double"
+    )
+    for column in ("otif_rate", "quality_score", "esg_score", "financial_health", "lead_time_days"):
+        master = master.withColumn(column, F.lit(50.0))
+    products = spark.createDataFrame([("K1", "P1", "n", -4.0)], "id string, sku string, name string, unit_cost double")
+    rejects = {r.id: (r.table_name, r.reasons, json.loads(r.record)) for r in suppliers.quarantined_records(master.union(master), products).collect()}
+    assert set(rejects) == {"V2", "K1"}
+    assert rejects["V2"][1] == ["required_name", "country_code"] and rejects["V2"][2]["country"] == "Germany"
+    assert rejects["K1"][:2] == ("sku_catalog", ["unit_cost_range"])
+
+
+def test_models_no_longer_reported_leave_production(spark):
+    schema = "model_version string, mape double, published_at timestamp, passed boolean, stage string"
+    known = spark.createDataFrame([("v1", 9.0, None, True, "Production"), ("v0", 90.0, None, False, "None")], schema)
+    stages = spark.createDataFrame([("v2", 8.0, None, True, "Production")], schema)
+    assert {r.model_version: r.stage for r in forecasting.update_registry(known, stages).collect()} == {"v2": "Production", "v1": "Archived", "v0": "None"}
