@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocksight.functions import div, first_by_order, r, utc_ts
+from stocksight.functions import div, r, utc_ts
 
 SEVERITY_ORDER = ("CRITICAL", "HIGH", "MEDIUM", "LOW")
 
@@ -93,24 +93,30 @@ def risk_exposure(alerts: DataFrame) -> DataFrame:
     return ents.unionByName(total).orderBy(F.asc_nulls_first("entity_type"), F.asc_nulls_first("entity_id"))
 
 
+def latest_decisions(messages: DataFrame) -> DataFrame:
+    """Per decision_id, its ``last`` message by payload time, then partition and offset, and the number of ``messages``."""
+    fields = ("agent_name", "decision_type", "status", "approved_by", "confidence", "requires_approval")
+    order = F.struct(F.col("event_time").isNotNull().alias("timed"), "event_time", "partition", "offset")
+    rows = messages.filter(F.col("decision_id").isNotNull()).select("decision_id", F.struct(order.alias("order"), *fields).alias("last"))
+    return rows.groupBy("decision_id").agg(F.max_by("last", "last.order").alias("last"), F.count("*").alias("messages"))
+
+
+def merge_decisions(states: DataFrame) -> DataFrame:
+    """One state per decision from those of several sets of messages."""
+    return states.groupBy("decision_id").agg(F.max_by("last", "last.order").alias("last"), F.sum("messages").alias("messages"))
+
+
+def decision_columns(latest: DataFrame) -> DataFrame:
+    """The state table as reports read it: one column per field, and whether the decision still awaits approval."""
+    fields = ("agent_name", "decision_type", "status", "approved_by", "confidence", "requires_approval")
+    return latest.select(
+        "decision_id", *(F.col(f"last.{f}") for f in fields), (F.col("last.status") == "pending").alias("pending"), F.col("last.order.event_time").alias("updated_at"), "messages"
+    )
+
+
 def decision_state(decisions: DataFrame) -> DataFrame:
     """Latest state per decision from its message with the latest payload time."""
-    msgs = decisions.filter(F.col("decision_id").isNotNull())
-    counts = msgs.groupBy("decision_id").agg(F.count(F.lit(1)).alias("messages"))
-    latest = first_by_order(msgs, ["decision_id"], [F.desc_nulls_last("event_time"), F.desc("partition"), F.desc("offset")])
-    out = latest.join(counts, "decision_id")
-    return out.select(
-        "decision_id",
-        "agent_name",
-        "decision_type",
-        "status",
-        "approved_by",
-        "confidence",
-        "requires_approval",
-        (F.col("status") == "pending").alias("pending"),
-        F.col("event_time").alias("updated_at"),
-        "messages",
-    )
+    return decision_columns(latest_decisions(decisions))
 
 
 def decision_summary(state: DataFrame) -> DataFrame:
