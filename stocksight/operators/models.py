@@ -15,9 +15,9 @@
 * ``sequence_forecast``: a ridge autoregression on min-max scaled 14-row
   windows, trained with MLlib across all series and rolled forward with a
   SQL ``aggregate`` over the horizon.
-* ``quantile_forecast``: one linear model over all demand series with lags of
-  at least 7 days, so every step of the coming week is a direct forecast, and
-  p10/p50/p90 from the residual quantiles of the training rows.
+* ``quantile_forecast``: linear quantile regression over all demand series with
+  lags of at least 7 days, so every step of the coming week is a direct
+  forecast; the last weeks of the history set how wide the band is.
 """
 
 from __future__ import annotations
@@ -27,14 +27,16 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stocksight.operators import features as feat
+from stocksight.session import checkpoint_dir
 
 CALENDAR_FEATURES = (
     "weekday", "month", "quarter", "day_of_month", "week_of_year", "is_weekend", "is_month_start",
@@ -358,6 +360,8 @@ def sequence_forecast(panel: DataFrame, lookback: int = 14, horizon: int = 7, re
         "window", F.collect_list("x").over(w.rowsBetween(-(lookback - 1), 0))
     ).withColumn("_rn", F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("date")))).filter("_rn = 1")
     tail = tail.join(scaled.select(*keys, "fit_min", "fit_max").distinct(), keys)
+    known = panel.filter(F.col("units_sold").isNotNull()).groupBy(*keys).agg(F.max_by(F.col("units_sold").cast("double"), "date").alias("last_value"))
+    tail = tail.join(known, keys, "left")
     coef_arr = F.array(*[F.lit(c) for c in coef])
 
     def step(acc, _):
@@ -367,9 +371,10 @@ def sequence_forecast(panel: DataFrame, lookback: int = 14, horizon: int = 7, re
 
     rolled = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), F.col("window"), step)
     tail = tail.withColumn("_path", F.slice(rolled, -horizon, horizon))
-    ex = tail.select(*keys, "date", "fit_min", "fit_max", F.posexplode("_path").alias("i", "z"))
+    ex = tail.select(*keys, "date", "fit_min", "fit_max", "last_value", "window", F.posexplode("_path").alias("i", "z"))
     rng = F.col("fit_max") - F.col("fit_min")
-    value = F.when(rng.isNull() | (rng == 0), F.col("fit_min")).otherwise(F.col("fit_min") + F.col("z") * rng)
+    # Without a full window, or a range to scale by, the last value is repeated.
+    value = F.when((rng > 0) & (F.size("window") == lookback), F.col("fit_min") + F.col("z") * rng).otherwise(F.col("last_value"))
     pred = F.greatest(F.lit(0.0), F.coalesce(value, F.lit(0.0)))
     out = ex.select(
         *keys, F.date_add("date", (F.col("i") + 1).cast("int")).alias("date"), (F.col("i") + 1).cast("int").alias("step"), pred.alias("prediction")
@@ -418,28 +423,74 @@ def _demand_frame(demand: DataFrame, keys: Sequence[str], lags: Sequence[int]) -
     return filled.withColumns(cols)
 
 
-def quantile_forecast(demand: DataFrame, horizon: int = 7, quantiles: Sequence[float] = (0.1, 0.5, 0.9), min_rows: int = 60) -> DataFrame:
+def fit_quantiles(rows: DataFrame, quantiles: Sequence[float], rounds: int = 15) -> np.ndarray:
+    """Coefficients of linear quantile regressions of ``y`` on the array column ``x``, one row per quantile.
+
+    The pinball loss is minimised by reweighted least squares. Each round takes
+    one pass over ``rows`` that adds up the weighted moments, a table whose size
+    depends on the number of features only.
+    """
+    taus = np.array(quantiles)
+    width = rows.select(F.size("x")).first()[0]
+    scale = np.array(rows.agg(*(F.max(F.abs(F.col("x")[k])) for k in range(width))).first(), float)
+    scale[scale == 0] = 1.0
+    fitted: np.ndarray | None = None
+
+    def moments(batches):
+        total = np.zeros((len(taus), width, width + 1))
+        for batch in batches:
+            x = batch.column("x").flatten().to_numpy().reshape(len(batch), width) / scale
+            y = batch.column("y").to_numpy()
+            for k, tau in enumerate(taus):
+                off = y - x @ fitted[k] if fitted is not None else np.ones(len(y))
+                weight = np.where(off >= 0, tau, 1 - tau) / np.maximum(np.abs(off), 1e-3) if fitted is not None else off
+                total[k] += (x * weight[:, None]).T @ np.column_stack([x, y])
+        yield pa.RecordBatch.from_pydict({"place": np.arange(total.size), "value": total.ravel()})
+
+    for _ in range(rounds):
+        sums = rows.mapInArrow(moments, "place long, value double").groupBy("place").agg(F.sum("value")).collect()
+        total = np.zeros(len(taus) * width * (width + 1))
+        for place, value in sums:
+            total[place] = value
+        total = total.reshape(len(taus), width, width + 1)
+        ridge = 1e-9 * np.trace(total[:, :, :-1], axis1=1, axis2=2)[:, None, None] * np.eye(width)
+        fitted = np.linalg.solve(total[:, :, :-1] + ridge, total[:, :, -1:])[:, :, 0]
+    return fitted / scale
+
+
+def quantile_forecast(
+    demand: DataFrame, horizon: int = 7, quantiles: Sequence[float] = (0.1, 0.5, 0.9), min_rows: int = 60, check_days: int = 56
+) -> DataFrame:
+    """Low, middle and high demand of each series on each of the next ``horizon`` days, should it sell on that day.
+
+    One quantile regression for all series learns from the days with demand, up
+    to ``check_days`` before the end. On the days since then, the share of demand
+    below each quantile is set right by a shift in proportion to the series' level.
+    """
     keys = list(feat.DEMAND_SERIES)
     eligible = feat.eligible_series(demand, min_rows).drop("n_rows")
     lags = (7, 14, 21, 28)
     frame = _demand_frame(eligible, keys, lags)
+    level = eligible.groupBy(*keys).agg(F.avg(F.col("order_item_quantity").cast("double")).alias("level"))
     last = eligible.agg(F.max("order_date_only").alias("_end"))
-    frame = frame.crossJoin(F.broadcast(last)).withColumn("step", F.datediff("date", "_end"))
-    frame = frame.withColumns({"wd": F.weekday("date").cast("double"), "mo": F.month("date").cast("double")})
-    names = [f"l{k}" for k in lags] + ["m28", "wd", "mo"]
-    frame = frame.na.fill(0.0, subset=names)
-    history = frame.filter((F.col("step") <= 0) & F.col("l28").isNotNull())
-    cat_idx = StringIndexer(inputCols=keys, outputCols=["c_idx", "r_idx"], handleInvalid="keep")
-    va = VectorAssembler(inputCols=names + ["c_idx", "r_idx"], outputCol="features")
-    lr = LinearRegression(featuresCol="features", labelCol="y0", regParam=0.01)
-    pipe = Pipeline(stages=[cat_idx, va, lr]).fit(history)
-    fitted = pipe.transform(history).withColumn("res", F.col("y0") - F.col("prediction"))
-    res_q = fitted.agg(F.percentile_approx("res", [float(q) for q in quantiles], 10_000).alias("_q"))
-    future = frame.filter(F.col("step").between(1, horizon))
-    pred = pipe.transform(future).crossJoin(F.broadcast(res_q))
-    qcols = [F.greatest(F.lit(0.0), F.col("prediction") + F.col("_q")[i]) for i in range(len(quantiles))]
-    sorted_q = F.array_sort(F.array(*qcols))
-    out = pred.withColumn("_s", sorted_q)
+    frame = frame.join(level, keys).crossJoin(F.broadcast(last)).withColumn("step", F.datediff("date", "_end"))
+    weekdays = [(F.weekday("date") == k).cast("double") * F.col("level") for k in range(6)]
+    season = [f(F.lit(2 * np.pi / 365.25) * F.dayofyear("date")) * F.col("level") for f in (F.sin, F.cos)]
+    x = F.array(F.lit(1.0), "level", "m28", *(f"l{k}" for k in lags), *weekdays, *season)
+    frame = frame.na.fill(0.0, subset=["m28", *(f"l{k}" for k in lags)]).select(*keys, "date", "step", "level", "y", x.alias("x"))
+    checkpoint_dir(demand.sparkSession)
+    frame = frame.checkpoint()
+    seen = frame.filter((F.col("step") <= 0) & F.col("y").isNotNull())
+    early = seen.filter(F.col("step") <= -check_days)
+    models = fit_quantiles(early if not early.isEmpty() else seen, quantiles)
+
+    def value(k: int) -> Column:
+        return F.aggregate(F.zip_with("x", F.array(*(F.lit(float(c)) for c in models[k])), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+
+    checked = seen.filter(F.col("step") > -check_days)
+    shifts = checked.agg(*(F.percentile_approx((F.col("y") - value(k)) / F.col("level"), float(q), 10_000) for k, q in enumerate(quantiles))).first()
+    values = [F.greatest(F.lit(0.0), value(k) + F.lit(float(shifts[k] or 0.0)) * F.col("level")) for k in range(len(quantiles))]
+    out = frame.filter(F.col("step").between(1, horizon)).withColumn("_s", F.array_sort(F.array(*values)))
     return out.select(
         *keys, "date", F.col("step").cast("int").alias("step"),
         F.col("_s")[0].alias("p10"), F.col("_s")[1].alias("p50"), F.col("_s")[2].alias("p90"),

@@ -1,5 +1,6 @@
 """Learned operators checked by their laws: planted outliers, additive contributions, ordered quantiles, error bounds."""
 
+import datetime as dt
 import os
 
 import numpy as np
@@ -91,3 +92,34 @@ def test_local_surrogate_shape(spark, sf001_root):
         mags = [abs(w) for w in r.weights]
         assert mags == sorted(mags, reverse=True)
         assert r.score <= 1.0 + 1e-9
+
+
+def test_quantiles_hold_on_a_later_week(spark, data_root):
+    """About 80% of the demand of a week that the model hasn't seen lies in the band, and the middle beats last week's value."""
+    demand = common.demand_daily(spark, os.path.join(data_root, "sf0.1")).cache()
+    end = demand.agg(F.max("order_date_only")).first()[0] - dt.timedelta(days=7)
+    keys = ["category_name", "order_region"]
+    actual = demand.select(*keys, F.col("order_date_only").alias("date"), F.col("order_item_quantity").alias("y"))
+    week_before = actual.select(*keys, F.date_add("date", 7).alias("date"), F.col("y").alias("naive"))
+    found = models.quantile_forecast(demand.filter(F.col("order_date_only") <= F.lit(end)))
+    rows = found.join(actual, [*keys, "date"]).join(week_before, [*keys, "date"], "left").na.fill(0, ["naive"]).toPandas()
+    assert len(rows) > 300
+    assert 0.72 < ((rows.y >= rows.p10) & (rows.y <= rows.p90)).mean() < 0.88
+    assert (rows.y - rows.p50).abs().mean() <= (rows.y - rows.naive).abs().mean()
+
+
+def test_quantile_regression_finds_known_lines(spark):
+    pick = np.random.default_rng(2)
+    x = pick.uniform(1, 9, 4000)
+    y = 3 + x * pick.uniform(1, 2, 4000)  # at each x, quantile q lies at 3 + x * (1 + q)
+    rows = spark.createDataFrame([([1.0, a], b) for a, b in zip(x.tolist(), y.tolist())], "x array<double>, y double")
+    found = models.fit_quantiles(rows, (0.1, 0.5, 0.9), 30)
+    assert np.abs(found @ [1.0, 5.0] - [8.5, 10.5, 12.5]).max() < 0.25
+    assert np.abs(found @ [1.0, 9.0] - [12.9, 16.5, 20.1]).max() < 0.5
+
+
+def test_short_series_repeat_their_last_value(spark):
+    days = [("S", "P", dt.date(2026, 1, d), 99 + d) for d in range(1, 9)] + [("S", "Q", dt.date(2026, 1, 1) + dt.timedelta(days=d), d % 7) for d in range(60)]
+    panel = spark.createDataFrame(days, "store_id string, product_id string, date date, units_sold long")
+    found = models.sequence_forecast(panel).filter("product_id = 'P'").collect()
+    assert [r.prediction for r in found] == [107.0] * 7
