@@ -45,10 +45,14 @@ def alert_table(alerts: DataFrame) -> DataFrame:
     )
 
 
-def active_alerts(alerts: DataFrame, as_of: dt.datetime, k: int = 30) -> DataFrame:
+def open_alerts(alerts: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Alerts raised before ``as_of`` that haven't expired by then."""
     t = utc_ts(as_of)
-    open_ = alerts.filter((F.col("expires_at").isNull() | (F.col("expires_at") > t)) & (F.col("raised_at") < t))
-    top = open_.orderBy(severity_rank(F.col("severity")), F.desc("raised_at"), "alert_id").limit(k)
+    return alerts.filter((F.col("expires_at").isNull() | (F.col("expires_at") > t)) & (F.col("raised_at") < t))
+
+
+def active_alerts(alerts: DataFrame, as_of: dt.datetime, k: int = 30) -> DataFrame:
+    top = open_alerts(alerts, as_of).orderBy(severity_rank(F.col("severity")), F.desc("raised_at"), "alert_id").limit(k)
     return top.select("alert_id", "alert_type", "severity", "title", "raised_at", "expires_at")
 
 
@@ -166,3 +170,30 @@ def intent_of(text: Column) -> Column:
 def tag_intents(conversations: DataFrame) -> DataFrame:
     user = conversations.filter(F.col("role") == "user")
     return user.select("conv_id", "turn", intent_of(F.col("text")).alias("intent"))
+
+
+def disruption_impact(alerts: DataFrame, sourcing: DataFrame, master: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The SKUs that each of ``alerts`` disrupts, by name or through a supplier that it names.
+
+    Per alert and SKU: whether it is ``named``, how many of its suppliers are
+    hit, how many others are active, and the quantity on open orders with any
+    supplier that is hit.
+    """
+    entities = alerts.select("alert_id", "severity", F.explode("affected_entities").alias("e"))
+    entities = entities.select("alert_id", "severity", F.col("e")["type"].alias("type"), F.col("e")["id"].alias("id")).filter("id is not null").distinct()
+    hit = entities.filter("type = 'supplier'").select("alert_id", "severity", F.col("id").alias("supplier_id"))
+    offers = sourcing.select("sku_id", "supplier_id").distinct()
+    named = entities.filter("type = 'sku'").select("alert_id", "severity", F.col("id").alias("sku_id"), F.lit(1).alias("named"))
+    supplied = hit.join(offers, "supplier_id").select("alert_id", "severity", "sku_id", F.lit(0).alias("named"))
+    disrupted = named.unionByName(supplied).groupBy("alert_id", "severity", "sku_id").agg((F.max("named") == 1).alias("named"))
+    active = master.filter("is_active").select(F.col("id").alias("supplier_id"), F.lit(True).alias("_active"))
+    left = offers.join(active, "supplier_id", "left").join(disrupted.select("alert_id", "sku_id"), "sku_id")
+    left = left.join(hit.select("alert_id", "supplier_id", F.lit(True).alias("_hit")), ["alert_id", "supplier_id"], "left")
+    counts = left.groupBy("alert_id", "sku_id").agg(F.count("_hit").alias("suppliers_hit"), F.count_if(F.col("_hit").isNull() & F.col("_active")).alias("suppliers_left"))
+    placed = orders.dropDuplicates(["id"]).filter(F.col("status").isin("APPROVED", "SENT")).select(F.col("id").alias("po_id"), "supplier_id")
+    waiting = lines.dropDuplicates(["line_id"]).join(placed, "po_id").groupBy("supplier_id", "sku_id").agg(F.sum("quantity").alias("quantity"))
+    at_stake = hit.join(waiting, "supplier_id").groupBy("alert_id", "sku_id").agg(F.sum("quantity").alias("open_quantity"))
+    keys = ["alert_id", "sku_id"]
+    return disrupted.join(counts, keys, "left").join(at_stake, keys, "left").na.fill(0, ["suppliers_hit", "suppliers_left", "open_quantity"]).select(
+        "alert_id", "severity", "sku_id", "named", "suppliers_hit", "suppliers_left", "open_quantity"
+    )

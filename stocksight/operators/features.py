@@ -351,6 +351,61 @@ def upcoming_signals(promos: DataFrame, holidays: DataFrame, as_of: dt.date, day
     return planned.unionByName(free)
 
 
+def _momentum(averages: dict[int, Column]) -> dict[str, Column]:
+    return {
+        **{f"sales_{n}d_avg": c for n, c in averages.items()},
+        "trend_7_30": averages[7] / (averages[30] + F.lit(1e-8)),
+        "seasonality_index": averages[30] / (averages[90] + F.lit(1e-8)),
+    }
+
+
+def forecast_training_set(sales: DataFrame, flags: DataFrame, validation_days: int = 90) -> DataFrame:
+    """One row per SKU and day of ``sales``: what was known before that day, the day's calendar, and its split.
+
+    Means are over the rows of the days before, so neither the day's own sales nor later ones enter.
+    """
+    daily = sales.groupBy("sku_id", "date").agg(F.first("category").alias("category"), F.sum("units_sold").alias("units_sold"))
+    span = daily.agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    before = Window.partitionBy("sku_id").orderBy(F.unix_date("date"))
+    averages = {n: F.avg("units_sold").over(before.rangeBetween(-n, -1)) for n in MOMENTUM_DAYS}
+    rows = daily.join(F.broadcast(span)).join(flags, ["sku_id", "date"], "left")
+    early = F.datediff("_last", "date") >= validation_days
+    return rows.select(
+        "sku_id", "date", "category", F.datediff("date", "_first").alias("time_idx"), "units_sold", *(c.alias(k) for k, c in _momentum(averages).items()),
+        F.weekday("date").alias("day_of_week"), F.weekofyear("date").alias("week_of_year"),
+        F.coalesce("holiday_flag", F.lit(0)).alias("is_holiday"), F.coalesce("promo_flag", F.lit(0)).alias("promo_flag"),
+        F.coalesce("discount", F.lit(0.0)).alias("promo_discount_pct"), F.when(early, "training").otherwise("validation").alias("split"),
+    )
+
+
+def forecast_feature_run(
+    sales: DataFrame, flags: DataFrame, supplier_features: DataFrame, primary: DataFrame, positions: DataFrame, panel: DataFrame, as_of: dt.date
+) -> DataFrame:
+    """Features of each SKU in ``sales`` as of a run: recent sales, the day's calendar, its supplier and its stock.
+
+    ``flags`` are the promotion flags of the day, ``primary`` gives each SKU's supplier, ``panel`` its daily
+    inventory by ``sku_id``. Nothing recorded on or after ``as_of`` enters.
+    """
+    day = F.lit(as_of)
+    daily = sales.groupBy("sku_id", "date").agg(F.sum("units_sold").alias("_sold"))
+    recent = {n: (F.col("date") >= F.date_sub(day, n)) & (F.col("date") < day) for n in MOMENTUM_DAYS}
+    means = daily.groupBy("sku_id").agg(*(F.avg(F.when(recent[n], F.col("_sold"))).alias(f"_{n}") for n in MOMENTUM_DAYS))
+    stock = positions.groupBy("sku_id").agg(F.sum("quantity_on_hand").alias("_stock"))
+    month = panel.filter(recent[30]).groupBy("sku_id").agg(
+        F.try_divide(F.sum("units_sold").cast("double"), F.avg("inventory_level")).alias("turnover_rate"),
+        F.avg((F.col("inventory_level") == 0).cast("double")).alias("stockout_frequency"),
+    )
+    rows = means.join(flags, "sku_id", "left").join(primary.join(supplier_features, "supplier_id"), "sku_id", "left").join(stock, "sku_id", "left").join(month, "sku_id", "left")
+    return rows.select(
+        "sku_id", F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz").alias("event_timestamp"),
+        *(c.alias(k) for k, c in _momentum({n: F.col(f"_{n}") for n in MOMENTUM_DAYS}).items()),
+        F.weekday(day).alias("day_of_week"), F.weekofyear(day).alias("week_of_year"), (F.weekday(day) >= 5).cast("int").alias("is_weekend"),
+        F.coalesce("holiday_flag", F.lit(0)).alias("is_holiday"), F.coalesce("promo_flag", F.lit(0)).alias("promo_flag"),
+        F.coalesce("discount", F.lit(0.0)).alias("promo_discount_pct"), "risk_score", "otif_rate", F.col("lead_time_avg"),
+        F.try_divide("_stock", "_30").alias("days_of_supply"), "turnover_rate", "stockout_frequency",
+    )
+
+
 def point_in_time_join(
     events: DataFrame, signals: DataFrame, keys: Sequence[str], ts: str = "event_time", bucket_seconds: int = 86_400
 ) -> DataFrame:

@@ -369,16 +369,17 @@ def covariate_scenario(
 
 
 def recent_runs(runs: DataFrame, k: int = 20) -> DataFrame:
-    """Newest ``k`` training runs per experiment, with short id, duration in seconds and metrics to 4 places.
+    """Newest ``k`` training runs per experiment, with short id, duration in whole seconds and metrics to 4 places.
 
-    A run that hasn't ended has no duration.
+    A run that hasn't ended has no duration. Of a metric's repeated names, the last counts.
     """
-    newest = Window.partitionBy("experiment").orderBy(F.desc("start_time"), F.desc("run_id"))
-    took = F.col("end_time") - F.col("start_time")
-    seconds = sum(F.extract(F.lit(unit), took) * size for unit, size in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1)))
-    top = runs.withColumn("_r", F.row_number().over(newest)).filter(F.col("_r") <= k)
+    newest = Window.partitionBy("experiment").orderBy(F.desc("start_time"), "run_id")
+    micros = F.timestamp_diff("MICROSECOND", F.col("start_time"), F.col("end_time"))
+    metrics = F.coalesce("metrics", F.array().cast("array<struct<name:string,value:double>>"))
+    last = F.filter(metrics, lambda m, i: ~F.exists(F.slice(metrics, i + 2, F.size(metrics) + 1), lambda later: later["name"] == m["name"]))
+    rounded = F.transform(last, lambda m: F.struct(m["name"].alias("key"), F.round(m["value"], 4).alias("value")))
+    top = runs.dropDuplicates(["run_id"]).withColumn("rank", F.row_number().over(newest)).filter(F.col("rank") <= k)
     return top.select(
-        "experiment", F.substring("run_id", 1, 8).alias("run_id"), "status", F.col("start_time").alias("started_at"),
-        seconds.cast("double").alias("duration_s"),
-        F.transform("metrics", lambda m: F.struct(m["name"].alias("name"), F.round(m["value"], 4).alias("value"))).alias("metrics"),
+        "experiment", "rank", F.substring("run_id", 1, 8).alias("run_id"), "status", "start_time",
+        F.bround(micros.cast("decimal(20,0)") / 1_000_000).cast("long").alias("duration_s"), F.map_from_entries(rounded).alias("metrics"),
     )

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocksight.operators import features, stats
+from stocksight.operators import features, planning, stats
 from stocksight.plans import common
 from stocksight.streaming import decode
 
@@ -127,6 +127,26 @@ def promo_flags(spark: SparkSession, root: str) -> DataFrame:
     return features.promo_flags(days, features.recorded_promotions(records), features.recorded_holidays(records))
 
 
+def forecast_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows of the demand model, one per SKU and day of sales."""
+    return features.forecast_training_set(sales_history(spark, root), promo_flags(spark, root))
+
+
+def forecast_feature_run(spark: SparkSession, root: str) -> DataFrame:
+    """Features of each SKU as of the run."""
+    from stocksight.plans.suppliers import supplier_features
+
+    sales = sales_history(spark, root)
+    records, day = common.raw(spark, root, "external_records"), F.lit(common.AS_OF)
+    days = sales.select("sku_id").distinct().withColumn("date", day)
+    flags = features.promo_flags(days, features.recorded_promotions(records), features.recorded_holidays(records)).drop("date")
+    codes = common.raw(spark, root, "sku_catalog").select(F.col("id").alias("sku_id"), F.col("sku").alias("product_id"))
+    return features.forecast_feature_run(
+        sales, flags, supplier_features(spark, root), planning.primary_supplier(common.raw(spark, root, "sku_sourcing")),
+        planning.distinct_positions(common.raw(spark, root, "stock_positions")).filter("is_active"), panel(spark, root).join(codes, "product_id"), common.AS_OF,
+    )
+
+
 def upcoming_signals(spark: SparkSession, root: str) -> DataFrame:
     """Promotions of the next 90 days and the year's public holidays."""
     records = common.raw(spark, root, "external_records")

@@ -61,3 +61,10 @@ def decision_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def tag_intents(spark: SparkSession, root: str) -> DataFrame:
     return alerts.tag_intents(common.raw(spark, root, "conversations"))
+
+
+def disruption_impact(spark: SparkSession, root: str) -> DataFrame:
+    """SKUs that the open risk alerts disrupt."""
+    rows = alerts.open_alerts(alert_rows(spark, root), dt.datetime.combine(common.AS_OF, dt.time()))
+    tables = ("sku_sourcing", "supplier_master", "purchase_orders", "purchase_order_lines")
+    return alerts.disruption_impact(rows, *(common.raw(spark, root, t) for t in tables))

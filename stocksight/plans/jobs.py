@@ -14,11 +14,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocksight.operators import forecasting, market, planning, suppliers
-from stocksight.plans import common, forecast as forecast_plans
+from stocksight.functions import utc_ts
+from stocksight.operators import forecasting, market, planning, procurement, suppliers
+from stocksight.plans import analytics, common, streams
+from stocksight.plans import forecast as forecast_plans
 from stocksight.plans import planning as planning_plans
+from stocksight.plans import suppliers as supplier_plans
 from stocksight.plans.market import _parsed
 from stocksight.sources.state import read_entries, read_state, write_state
+from stocksight.streaming import monitoring
 
 
 def _run_id(day: dt.date, step: str = "") -> str:
@@ -187,4 +191,34 @@ def run_master_checks(spark: SparkSession, root: str, out: str, as_of: dt.date =
     return {"quarantine": write_state(rejects, out, "quarantine", as_of)}
 
 
-__all__ = ["read_entries", "read_state", "run_forecast", "run_market", "run_master_checks", "run_model_promotion", "run_rebalancing", "run_supplier_monitoring"]
+# ---------------------------------------------------------------- warnings and features
+
+
+def run_warnings(spark: SparkSession, root: str, out: str, as_of: dt.date = common.AS_OF) -> dict[str, str]:
+    """Alert once for each SKU that will run out, each order that will come late, and each spike or drop in demand of the day before."""
+    outlook = planning_plans.stockout_outlook(spark, root, as_of)
+    paths = {"stockout_outlook": write_state(outlook, out, "stockout_outlook", as_of)}
+    outlook = spark.read.parquet(paths["stockout_outlook"])
+    arrivals = procurement.order_arrivals(common.raw(spark, root, "purchase_orders"), as_of)
+    start, end = utc_ts(as_of - dt.timedelta(days=1)), utc_ts(as_of)
+    sensed = streams.demand_sensing(spark, root).filter((F.col("window_start") >= start) & (F.col("window_start") < end))
+    for job, alerts in {
+        "stockouts": planning.stockout_alerts(outlook, as_of),
+        "arrivals": procurement.delay_alerts(arrivals, as_of),
+        "sensing": monitoring.demand_spike_alerts(sensed),
+    }.items():
+        paths[job] = write_state(alerts, out, "alerts", as_of, job)
+    return paths
+
+
+def run_features(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """Write the demand model's features and training table, and the suppliers' risk history, under the run date."""
+    tables = {
+        "demand_features": analytics.forecast_feature_run(spark, root),
+        "training_set": analytics.forecast_training_set(spark, root),
+        "risk_history_backfill": supplier_plans.supplier_risk_history(spark, root),
+    }
+    return {name: write_state(rows, out, name, common.AS_OF) for name, rows in tables.items()}
+
+
+__all__ = ["read_entries", "read_state", "run_features", "run_forecast", "run_market", "run_master_checks", "run_model_promotion", "run_rebalancing", "run_supplier_monitoring", "run_warnings"]

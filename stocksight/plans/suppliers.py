@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stocksight.operators import suppliers
+from stocksight.operators import procurement, suppliers
 from stocksight.plans import common
 
 
@@ -64,3 +66,29 @@ def search_suppliers(spark: SparkSession, root: str, text: str = "", level: str
 
 def validate_records(spark: SparkSession, root: str) -> DataFrame:
     return suppliers.validate_records(_master(spark, root), common.raw(spark, root, "sku_catalog"))
+
+
+def supplier_alternatives(spark: SparkSession, root: str) -> DataFrame:
+    """Suppliers that could take over from high-risk ones, per SKU."""
+    return suppliers.supplier_alternatives(common.raw(spark, root, "sku_sourcing"), _master(spark, root), common.raw(spark, root, "sku_catalog"))
+
+
+def supplier_risk_history(spark: SparkSession, root: str) -> DataFrame:
+    """Risk scores of all six-hourly runs since August 2024, from the data of their time."""
+    first, last = dt.datetime(2024, 8, 1), dt.datetime.combine(common.AS_OF, dt.time())
+    return suppliers.supplier_risk_history(_master(spark, root), common.raw(spark, root, "purchase_orders"), common.raw(spark, root, "external_records"), first, last)
+
+
+def order_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Expected arrival of each order under way."""
+    return procurement.order_arrivals(common.raw(spark, root, "purchase_orders"), common.AS_OF)
+
+
+def order_fulfilment(spark: SparkSession, root: str) -> DataFrame:
+    """Orders delivered on time and in full, per supplier and month."""
+    return procurement.order_fulfilment(common.raw(spark, root, "purchase_orders"), common.raw(spark, root, "purchase_order_lines"), common.AS_OF)
+
+
+def contract_renewals(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier contracts that end in the next 90 days."""
+    return procurement.contract_renewals(common.raw(spark, root, "external_records"), common.raw(spark, root, "purchase_orders"), common.AS_OF)

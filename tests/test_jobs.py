@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stocksight.operators import forecasting, suppliers
 from stocksight.plans import jobs
+from stocksight.plans import suppliers as supplier_plans
 
 
 def test_jobs_are_idempotent(spark, data_root):
@@ -74,3 +75,17 @@ def test_models_no_longer_reported_leave_production(spark):
     known = spark.createDataFrame([("v1", 9.0, None, True, "Production"), ("v0", 90.0, None, False, "None")], schema)
     stages = spark.createDataFrame([("v2", 8.0, None, True, "Production")], schema)
     assert {r.model_version: r.stage for r in forecasting.update_registry(known, stages).collect()} == {"v2": "Production", "v1": "Archived", "v0": "None"}
+
+
+def test_warnings_and_features_are_written_once(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    out = tempfile.mkdtemp(prefix="jobs-")
+    for _ in range(2):
+        jobs.run_warnings(spark, root, out)
+    jobs.run_features(spark, root, out)
+    alerts = jobs.read_entries(spark, out, "alerts").groupBy("type").count().collect()
+    counts = {r["type"]: r["count"] for r in alerts}
+    assert counts["STOCKOUT"] == jobs.read_state(spark, out, "stockout_outlook").count() > 0
+    assert counts["DELIVERY_DELAY"] == supplier_plans.order_arrivals(spark, root).filter("at_risk").count() > 0
+    assert counts["DEMAND_SPIKE"] > 0
+    assert all(jobs.read_state(spark, out, t).count() > 0 for t in ("demand_features", "training_set", "risk_history_backfill"))
