@@ -8,8 +8,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from stocksight.operators import forecasting, suppliers
-from stocksight.plans import jobs
+from stocksight.plans import jobs, streams
 from stocksight.plans import suppliers as supplier_plans
+from stocksight.streaming import monitoring
 
 
 def test_jobs_are_idempotent(spark, data_root):
@@ -87,5 +88,11 @@ def test_warnings_and_features_are_written_once(spark, data_root):
     counts = {r["type"]: r["count"] for r in alerts}
     assert counts["STOCKOUT"] == jobs.read_state(spark, out, "stockout_outlook").count() > 0
     assert counts["DELIVERY_DELAY"] == supplier_plans.order_arrivals(spark, root).filter("at_risk").count() > 0
-    assert counts["DEMAND_SPIKE"] > 0
+    yesterday = streams.demand_sensing(spark, root).filter("flagged AND window_start >= '2026-06-30' AND window_start < '2026-07-01'")
+    assert counts.get("DEMAND_SPIKE", 0) == yesterday.count()
     assert all(jobs.read_state(spark, out, t).count() > 0 for t in ("demand_features", "training_set", "risk_history_backfill"))
+
+
+def test_flagged_windows_become_alerts(spark):
+    sensed = spark.sql("SELECT 'K1' AS sku_id, TIMESTAMP '2026-06-30 10:15:00' AS window_start, 60.0D AS deviation_pct, flagged, 'spike' AS direction FROM VALUES (true), (false) t(flagged)")
+    assert [(r["type"], r.severity, r.title) for r in monitoring.demand_spike_alerts(sensed).collect()] == [("DEMAND_SPIKE", "HIGH", "Demand spike: K1")]
