@@ -114,6 +114,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tup
     return span_hash(prefix_sums(data, LOWER_VALUES), starts, ends), first
 
 
+def run_sums(words: np.ndarray) -> np.ndarray:
+    """Sums over word hashes that ``span_hash`` turns into the hash of any run of words."""
+    out = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * _power(_BASE, len(words)), dtype=np.uint64, out=out[1:])
+    return out
+
+
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """Hash of the ``n`` words from each position on (``len(words) - n + 1`` of them).
 
