@@ -6,20 +6,25 @@ partitioned by hash; each table adds them up and answers with the corpus
 counts in the same order. The block joins the answers to its n-grams and sums
 the log scores per document. So a frequent word costs one entry per block, not
 one row per use, and no table is ever held by one task.
+
+Longer n-grams are only asked for once the shorter ones are counted: one that is
+to count as known must be made up of known ones.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stocksight.llm.blocks import ASKED, answered, answers, ask, deal
 from stocksight.llm.text import SPACED, mix, ngram_hashes, slices, word_hashes
 
-#: Documents of a block, and blocks' worth of n-grams in one count table.
-BLOCK_ROWS, TABLE_BLOCKS = 1000, 4
 #: Words of the longest n-gram.
 ORDER = 3
 #: Factor for each step back to a shorter n-gram, and uses from which an n-gram of several words counts as known.
@@ -28,16 +33,6 @@ BACKOFF, KNOWN_USES = 0.4, 2
 _ALL = np.uint64(0x5851F42D4C957F2D)
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """Differences of sorted 64-bit numbers, or small numbers, byte plane by byte plane, so that zeros compress."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
-
-
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
-
-
 def _grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     """For 1 to ``order`` words, the hash of the n-gram that ends at each word (``_ALL`` where the text has too few before it), and each text's first word."""
     found, firsts, seen = [[np.empty(0, np.uint64)] for _ in range(order)], [np.zeros(1, np.int64)], 0
@@ -55,33 +50,24 @@ def _grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     return [np.concatenate(x) for x in found], np.concatenate(firsts)
 
 
-def _keys(grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys that a block asks for, sorted, with their counts in the block."""
-    keys, counts = np.unique(np.concatenate([x[x != _ALL] for x in grams]), return_counts=True)
-    at = np.searchsorted(keys, _ALL)
-    return np.insert(keys, at, _ALL), np.insert(counts, at, len(grams[0]))
-
+def _questions(grams: list[np.ndarray], uses: list[np.ndarray]) -> np.ndarray:
+    """The n-grams to count next, one for each word (``_ALL`` where there is none): single words and pairs, then one word more each time.
 
-def _asks(bits: int, order: int):
-    def run(table: pa.Table) -> pa.Table:
-        keys, counts = _keys(_grams(table.column("text").combine_chunks(), order)[0])
-        parts = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
-        cuts = np.flatnonzero(np.diff(parts, prepend=-1, append=1 << bits))
-        rows = [(_packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(counts[a:b].astype(np.uint32))) for a, b in zip(cuts, cuts[1:], strict=False)]
-        block = table.column("block")[0].as_py()
-        return pa.table({"part": parts[cuts[:-1]], "block": np.full(len(rows), block), "keys": pa.array([r[0] for r in rows], pa.binary()), "counts": pa.array([r[1] for r in rows], pa.binary())})
-
-    return run
+    ``uses`` has the counts of the n-grams so far, up to the last length.
+    """
+    if not uses:
+        return np.concatenate(grams[:2])
+    known = uses[-1] >= KNOWN_USES
+    return np.where(known & np.append(False, known[:-1])[: len(known)], grams[len(uses)], _ALL)
 
 
-def _answers(table: pa.Table) -> pa.Table:
-    """Corpus counts of one table's keys, row by row in the order in which the blocks sent them."""
-    keys = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in table.column("keys").to_pylist()]
-    counts = np.concatenate([_unpacked(x, np.uint32) for x in table.column("counts").to_pylist()])
-    distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.bincount(which, counts, len(distinct))[which].astype(np.uint64)
-    ends = np.cumsum([len(x) for x in keys])
-    return pa.table({"block": table.column("block"), "part": table.column("part"), "totals": pa.array([_packed(x) for x in np.split(total, ends[:-1])], pa.binary())})
+def _learn(grams: list[np.ndarray], uses: list[np.ndarray], totals: np.ndarray) -> float:
+    """Add to ``uses`` what the tables answered to ``_questions``; returns the count of all words."""
+    asked = _questions(grams, uses)
+    keys = np.unique(np.append(asked, _ALL))
+    found = np.where(asked == _ALL, 0, totals[np.searchsorted(keys, asked)].astype(np.float64))
+    uses.extend(np.split(found, min(len(grams), 2)) if not uses else [found])
+    return float(totals[np.searchsorted(keys, _ALL)])
 
 
 def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
@@ -97,28 +83,51 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     texts without words have 0 words, log score 0 and a null mean. Repeated
     rows count and are scored each. Other columns are ignored.
     """
-    blocks = -(-docs.count() // BLOCK_ROWS) or 1
-    bits = (blocks // TABLE_BLOCKS).bit_length()
-    dealt = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
+    dealt, bits = deal(docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")))
     schema = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string("n_words long, log_score double, mean_log_score double").fields])
 
-    def score(own: pa.Table, answers: pa.Table) -> pa.Table:
-        grams, first = _grams(own.column("text").combine_chunks(), order)
-        keys, _ = _keys(grams)
-        totals = np.concatenate([_unpacked(x, np.uint64) for x in answers.sort_by("part").column("totals").to_pylist()]).astype(np.float64)
-        shorter = totals[np.searchsorted(keys, grams[0])]
-        chance = shorter / max(totals[np.searchsorted(keys, _ALL)], 1.0)
-        for longer in grams[1:]:
-            uses = totals[np.searchsorted(keys, longer)]
+    def counted(own: pa.Table, told: pa.Table | None, length: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray, float]:
+        """A block's n-grams up to ``length`` words, how often the corpus holds those counted so far, its texts' first words, and all words."""
+        grams, first = _grams(own.column("text").combine_chunks(), length)
+        uses: list[np.ndarray] = []
+        words = 0.0
+        for turn in sorted(set(told.column("turn").to_pylist())) if told is not None else ():
+            words = _learn(grams, uses, answered(told.filter(pc.equal(told.column("turn"), turn))))
+        return grams, uses, first, words
+
+    def questions(own: pa.Table, told: pa.Table | None, length: int) -> pa.Table:
+        grams, uses, _, _ = counted(own, told, length)
+        asked = _questions(grams, uses)
+        keys, counts = np.unique(asked[asked != _ALL], return_counts=True)
+        at = np.searchsorted(keys, _ALL)
+        return ask(own.column("block")[0].as_py(), np.insert(keys, at, _ALL), np.insert(counts, at, len(grams[0])).astype(np.uint64), bits)
+
+    def first_questions(own: pa.Table) -> pa.Table:
+        return questions(own, None, min(order, 2))
+
+    told = [answers(dealt.groupBy("block").applyInArrow(first_questions, ASKED), np.add).withColumn("turn", F.lit(0))]
+
+    def questions_of(length: int):
+        def more_questions(own: pa.Table, told: pa.Table) -> pa.Table:
+            return questions(own, told, length)
+
+        return more_questions
+
+    for length in range(3, order + 1):
+        so_far = reduce(DataFrame.union, told)
+        asked = dealt.groupBy("block").cogroup(so_far.groupBy("block")).applyInArrow(questions_of(length), ASKED)
+        told.append(answers(asked, np.add).withColumn("turn", F.lit(length)))
+
+    def score(own: pa.Table, told: pa.Table) -> pa.Table:
+        grams, uses, first, words = counted(own, told, order)
+        chance = uses[0] / max(words, 1.0)
+        for shorter, known, longer in zip(uses, uses[1:], grams[1:], strict=False):
             before = np.append(1.0, shorter)[: len(shorter)]
-            chance = np.where(longer == _ALL, chance, np.where(uses >= KNOWN_USES, uses / before, BACKOFF * chance))
-            shorter = uses
+            chance = np.where(longer == _ALL, chance, np.where(known >= KNOWN_USES, known / np.maximum(before, 1.0), BACKOFF * chance))
         logs = np.log10(chance)
         sums = np.append(0.0, np.cumsum(logs))
         counts = np.diff(first)
         total = np.where(counts > 0, sums[first[1:]] - sums[first[:-1]], 0.0)
         return pa.Table.from_arrays([own.column("doc_id"), pa.array(counts), pa.array(total), pa.array(total / np.maximum(counts, 1), mask=counts == 0)], names=schema.names)
 
-    asks = dealt.groupBy("block").applyInArrow(_asks(bits, order), "part long, block long, keys binary, counts binary")
-    answers = asks.groupBy("part").applyInArrow(_answers, "block long, part long, totals binary")
-    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    return dealt.groupBy("block").cogroup(reduce(DataFrame.union, told).groupBy("block")).applyInArrow(score, schema)
