@@ -32,12 +32,15 @@ def deal(docs: DataFrame) -> tuple[DataFrame, int]:
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Numbers byte plane by byte plane, so that leading zeros compress."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    """Numbers of 64 bits, compressed byte plane by byte plane."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    count = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], decompressed_size=8 * count, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.uint64).ravel()
 
 
 def ask(block: int, keys: np.ndarray, numbers: np.ndarray, bits: int) -> pa.Table:
