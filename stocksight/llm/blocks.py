@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text in a block, and blocks' worth of hashes in a table.
-BLOCK_BYTES, TABLE_BLOCKS = 1 << 21, 4
+BLOCK_BYTES, TABLE_BLOCKS = 1 << 22, 2
 
 ASKED = "part long, block long, keys binary, numbers binary"
 ANSWERED = "block long, part long, numbers binary"

@@ -51,12 +51,12 @@ def _grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
 
 
 def _questions(grams: list[np.ndarray], uses: list[np.ndarray]) -> np.ndarray:
-    """The n-grams to count next, one for each word (``_ALL`` where there is none): single words and pairs, then one word more each time.
+    """The n-grams to count next, one for each word (``_ALL`` where there is none).
 
-    ``uses`` has the counts of the n-grams so far, up to the last length.
+    They are one word longer than those counted so far, whose counts are ``uses``.
     """
     if not uses:
-        return np.concatenate(grams[:2])
+        return grams[0]
     known = uses[-1] >= KNOWN_USES
     return np.where(known & np.append(False, known[:-1])[: len(known)], grams[len(uses)], _ALL)
 
@@ -65,8 +65,7 @@ def _learn(grams: list[np.ndarray], uses: list[np.ndarray], totals: np.ndarray)
     """Add to ``uses`` what the tables answered to ``_questions``; returns the count of all words."""
     asked = _questions(grams, uses)
     keys = np.unique(np.append(asked, _ALL))
-    found = np.where(asked == _ALL, 0, totals[np.searchsorted(keys, asked)].astype(np.float64))
-    uses.extend(np.split(found, min(len(grams), 2)) if not uses else [found])
+    uses.append(np.where(asked == _ALL, 0, totals[np.searchsorted(keys, asked)].astype(np.float64)))
     return float(totals[np.searchsorted(keys, _ALL)])
 
 
@@ -103,9 +102,9 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
         return ask(own.column("block")[0].as_py(), np.insert(keys, at, _ALL), np.insert(counts, at, len(grams[0])).astype(np.uint64), bits)
 
     def first_questions(own: pa.Table) -> pa.Table:
-        return questions(own, None, min(order, 2))
+        return questions(own, None, 1)
 
-    told = [answers(dealt.groupBy("block").applyInArrow(first_questions, ASKED), np.add).withColumn("turn", F.lit(0))]
+    told = [answers(dealt.groupBy("block").applyInArrow(first_questions, ASKED), np.add).withColumn("turn", F.lit(1))]
 
     def questions_of(length: int):
         def more_questions(own: pa.Table, told: pa.Table) -> pa.Table:
@@ -113,7 +112,7 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
 
         return more_questions
 
-    for length in range(3, order + 1):
+    for length in range(2, order + 1):
         so_far = reduce(DataFrame.union, told)
         asked = dealt.groupBy("block").cogroup(so_far.groupBy("block")).applyInArrow(questions_of(length), ASKED)
         told.append(answers(asked, np.add).withColumn("turn", F.lit(length)))
