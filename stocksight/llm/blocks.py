@@ -21,14 +21,14 @@ ASKED = "part long, block long, keys binary, numbers binary"
 ANSWERED = "block long, part long, numbers binary"
 
 
-def deal(docs: DataFrame) -> tuple[DataFrame, int]:
-    """``docs`` with the ``block`` of each document, and the number of bits that tell the tables apart.
+def deal(docs: DataFrame) -> tuple[DataFrame, int, int]:
+    """``docs`` with the ``block`` of each document, the number of bits that tell the tables apart, and all bytes of text.
 
     All rows of a doc_id are in one block.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
-    return docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))), (blocks // TABLE_BLOCKS).bit_length()
+    return docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))), (blocks // TABLE_BLOCKS).bit_length(), size
 
 
 def packed(values: np.ndarray) -> bytes:

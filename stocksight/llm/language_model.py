@@ -30,7 +30,9 @@ ORDER = 3
 #: Factor for each step back to a shorter n-gram, and uses from which an n-gram of several words counts as known.
 BACKOFF, KNOWN_USES = 0.4, 2
 #: Key under which the tables count all words.
-_ALL = np.uint64(0x5851F42D4C957F2D)
+_ALL = np.uint64(0x5851F42D4C000000)
+#: Bits of an n-gram's hash beyond those that count the corpus's bytes, so that less than one n-gram in a million is taken for another.
+SPARE_BITS = 20
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -82,12 +84,14 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     texts without words have 0 words, log score 0 and a null mean. Repeated
     rows count and are scored each. Other columns are ignored.
     """
-    dealt, bits = deal(docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")))
+    dealt, bits, size = deal(docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")))
+    told_apart = np.uint64((1 << 64) - (1 << max(0, 64 - max(40, size.bit_length() + SPARE_BITS))))
     schema = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string("n_words long, log_score double, mean_log_score double").fields])
 
     def counted(own: pa.Table, told: pa.Table | None, length: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray, float]:
         """A block's n-grams up to ``length`` words, how often the corpus holds those counted so far, its texts' first words, and all words."""
         grams, first = _grams(own.column("text").combine_chunks(), length)
+        grams = [g & told_apart for g in grams]
         uses: list[np.ndarray] = []
         words = 0.0
         for turn in sorted(set(told.column("turn").to_pylist())) if told is not None else ():

@@ -153,7 +153,7 @@ def drop_repeated_passages(docs: DataFrame, words: int = WORDS) -> DataFrame:
     docs = docs.drop("removed").withColumn("text", F.col("text").cast("string"))
     spans = T._parse_datatype_string("removed array<struct<start:long,end:long>>").fields
     rows = docs.filter("doc_id is not null").select("doc_id", F.col("doc_id").cast("long").alias("id"), "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"))
-    dealt, bits = deal(rows)
+    dealt, bits, _ = deal(rows)
 
     def asks(table: pa.Table) -> pa.Table:
         return _asks(table, words, bits)

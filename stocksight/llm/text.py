@@ -8,6 +8,8 @@ of NumPy passes instead of a Python step per word.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +26,7 @@ EXACT_VALUES = _BYTE_VALUES
 
 _BASE = 0x9E3779B97F4A7C15 & ~7 | 3
 _INVERSE = pow(_BASE, -1, 1 << 64)
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
 _powers: dict[int, np.ndarray] = {}
 #: Multiplier that orders the words of an n-gram.
 STEP = 0xD6E8FEB86659FD93
@@ -51,12 +54,19 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def _power(base: int, n: int) -> np.ndarray:
     if base not in _powers or len(_powers[base]) < n:
-        out = np.full(max(n, 2 * SLICE_BYTES), base, dtype=np.uint64)
+        out = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
         out[0] = 1
         _powers[base] = np.cumprod(out, dtype=np.uint64)
     return _powers[base][:n]
 
 
+def release_memory() -> None:
+    """Give memory that is no longer used back to the system: workers live on, and take turns at different work."""
+    pa.default_memory_pool().release_unused()
+    if _TRIM is not None:
+        _TRIM(0)
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column into ``(first row, bytes, offsets)``; nulls are empty texts.
 
@@ -75,6 +85,7 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.n
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         yield row, data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row]
         row = stop
+    release_memory()
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
