@@ -37,14 +37,15 @@ def packed(values: np.ndarray) -> bytes:
     return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def unpacked(data: bytes) -> np.ndarray:
+def unpacked(data: bytes, columns: int = 1) -> np.ndarray:
+    """What ``packed`` was given; the numbers of several ``columns`` follow each other row by row."""
     count = int.from_bytes(data[:8], "little")
-    planes = np.frombuffer(pa.decompress(data[8:], decompressed_size=8 * count, codec="zstd"), np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.uint64).ravel()
+    planes = np.frombuffer(pa.decompress(data[8:], decompressed_size=8 * columns * count, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8 * columns, -1).T).view(np.uint64).ravel()
 
 
 def ask(block: int, keys: np.ndarray, numbers: np.ndarray, bits: int) -> pa.Table:
-    """A block's questions: its distinct ``keys``, sorted, with their ``numbers`` (both of 64 bits, unsigned)."""
+    """A block's questions: its ``keys``, sorted, with the ``numbers`` of each, one or a row of them (all of 64 bits, unsigned)."""
     parts = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
     cuts = np.flatnonzero(np.diff(parts, prepend=-1, append=1 << bits))
     rows = [(packed(np.diff(keys[a:b], prepend=np.uint64(0))), packed(numbers[a:b])) for a, b in zip(cuts, cuts[1:], strict=False)]

@@ -3,8 +3,9 @@
 A corpus has no suffix order that one task could hold. So every 50-byte window
 is dealt by the smallest hash among its 16-byte substrings: equal windows have
 equal keys and meet in one bucket, and neighbouring windows mostly share a key
-and travel as one string. Of strings that are alike as a whole only the
-earliest needs a closer look.
+and travel as one string. First, packed hashes tell each block of documents which
+of its strings an earlier document holds whole, and which share their key with a
+different string of another document. Only the latter need a closer look.
 
 In a bucket the strings are split into shards. Each shard gets its suffix
 order and Burrows-Wheeler transform; the transforms are then merged by
@@ -23,13 +24,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocksight.llm.text import prefix_sums, slices, span_hash
+from stocksight.llm.blocks import ANSWERED, ASKED, answered, ask, deal, packed, unpacked
+from stocksight.llm.text import mix, prefix_sums, slices, span_hash
 from stocksight.session import checkpoint_dir
 
 #: Bytes of the substrings whose hashes deal the windows.
 KEY_BYTES = 16
-#: Bytes of a shard, and runs of windows in a bucket.
-SHARD_BYTES, BUCKET_RUNS = 1 << 18, 20_000
+#: Bytes of a shard, and bytes of text for each bucket.
+SHARD_BYTES, BUCKET_BYTES = 1 << 18, 1 << 19
+#: Turns signed ids into unsigned ones of the same order.
+_SIGN = np.uint64(1 << 63)
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -119,34 +123,66 @@ def earliest_holders(strings: list[bytes], holders: np.ndarray, length: int) ->
     return found[window], np.cumsum(np.append(0, sizes - length + 1))
 
 
-def _sift(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From runs sorted by key, hash and document: those that an earlier document has whole, and those to look into.
+def _documents(table: pa.Table) -> tuple[np.ndarray, pa.Array]:
+    """Ids and texts of a block's documents, each once, without ids that have differing texts."""
+    ids, texts = table.column("doc_id").to_numpy(), table.column("text").combine_chunks()
+    distinct, first, which, counts = np.unique(ids, return_index=True, return_inverse=True, return_counts=True)
+    kept = np.ones(len(distinct), bool)
+    for row in np.flatnonzero(counts[which] > 1).tolist():
+        kept[which[row]] &= texts[row].equals(texts[int(first[which[row]])])
+    rows = first[kept]
+    return ids[rows], texts.take(pa.array(rows))
 
-    Keys of one document only, and the earliest run of a key without other
-    runs, are settled here.
+
+def _block_runs(ids: np.ndarray, texts: pa.Array, length: int, spare: int) -> tuple[np.ndarray, ...]:
+    """All runs of a block's documents, in order of place, and how they sort by key and content.
+
+    Returns row, first window, number of windows, key and holder of each run;
+    then the order of the runs by key (without its ``spare`` lowest bits),
+    content and holder, which runs in that order differ from the one before,
+    and the hash of each run's content.
+    """
+    found = [np.empty((0, 5), np.int64)]
+    for row, data, offsets in slices(texts):
+        text, start, windows, key, run = window_runs(data, offsets, length)
+        found.append(np.column_stack([row + text, start, windows, key, run]))
+    row, start, windows, key, run = np.concatenate(found).T
+    # The smallest of several hashes is small itself; mixed, the keys spread evenly.
+    key, run = mix(key.astype(np.uint64)), run.astype(np.uint64)
+    holder = ids[row].astype(np.uint64) ^ _SIGN
+    short = key >> np.uint64(spare)
+    order = np.lexsort((holder, run, short))
+    new = np.append(True, (short[order][1:] != short[order][:-1]) | (run[order][1:] != run[order][:-1]))[: len(order)]
+    return row, start, windows, key, holder, order, new, run
+
+
+def judge_runs(key: np.ndarray, run: np.ndarray, holder: np.ndarray) -> np.ndarray:
+    """For each entry: 1 if a smaller holder has the same run, plus 2 if runs with its key differ and come from several documents.
+
+    Only the first holder of each run counts for the latter. If all runs of a
+    key were first held by one document, no other one can hold an earlier copy
+    of a part of them.
     """
-    names = ["key", "run", "doc_id", "start", "windows"]
-    held = np.empty((0, 5), np.int64)
-
-    def settle(rows: np.ndarray) -> pa.RecordBatch:
-        key, run, doc = rows[:, 0], rows[:, 1], rows[:, 2]
-        new_key = np.append(True, key[1:] != key[:-1])[: len(rows)]
-        new_run = new_key | np.append(True, run[1:] != run[:-1])[: len(rows)]
-        group, string = np.cumsum(new_key) - 1, np.cumsum(new_run) - 1
-        later = doc > doc[new_run][string]
-        groups = np.flatnonzero(new_key)
-        several = (np.add.reduceat(new_run, groups, dtype=np.int64) > 1) & (np.minimum.reduceat(doc, groups) < np.maximum.reduceat(doc, groups)) if len(rows) else later
-        several = several[group]
-        kept = rows[later | several]
-        return pa.RecordBatch.from_arrays([*(pa.array(c) for c in kept.T), pa.array(later[later | several])], names=[*names, "repeated"])
-
-    for batch in batches:
-        held = np.concatenate([held, np.column_stack([batch.column(c).to_numpy() for c in names])])
-        cut = int(np.searchsorted(held[:, 0], held[-1, 0])) if len(held) else 0
-        if cut:
-            yield settle(held[:cut])
-            held = held[cut:]
-    yield settle(held)
+    out = np.zeros(len(key), np.uint64)
+    if not len(key):
+        return out
+    order = np.lexsort((holder, run, key))
+    key, run, holder = key[order], run[order], holder[order]
+    new_key = np.append(True, key[1:] != key[:-1])
+    new_run = new_key | np.append(True, run[1:] != run[:-1])
+    first = holder[new_run]
+    groups = np.flatnonzero(new_key[new_run])
+    several = np.minimum.reduceat(first, groups) < np.maximum.reduceat(first, groups)
+    out[order] = (holder > first[np.cumsum(new_run) - 1]) + 2 * several[np.cumsum(new_key) - 1]
+    return out
+
+
+def _judge(table: pa.Table) -> pa.Table:
+    """Answer the blocks' questions that one table got."""
+    keys = [np.cumsum(unpacked(x), dtype=np.uint64) for x in table.column("keys").to_pylist()]
+    run, holder = np.concatenate([unpacked(x, 2) for x in table.column("numbers").to_pylist()]).reshape(-1, 2).T
+    told = np.split(judge_runs(np.concatenate(keys), run, holder), np.cumsum([len(x) for x in keys])[:-1])
+    return pa.Table.from_arrays([table.column("block"), table.column("part"), pa.array([packed(x) for x in told], pa.binary())], names=["block", "part", "numbers"])
 
 
 def _cut(length: int):
@@ -164,7 +200,7 @@ def _cut(length: int):
                 texts.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
                 sizes.append(len(data))
                 spans.append(found)
-            yield pa.RecordBatch.from_arrays([batch.column("rank"), pa.array(sizes, pa.int64()), pa.array(spans, pa.list_(pa.list_(pa.int64()))), pa.array(texts, pa.binary())], names=["rank", "n_bytes", "spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(spans, pa.list_(pa.list_(pa.int64()))), pa.array(texts, pa.binary())], names=["doc_id", "n_bytes", "spans", "kept"])
 
     return run
 
@@ -184,28 +220,49 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     checkpoint_dir(docs.sparkSession)
     lowest = -(1 << 63)
-    texts = docs.select(F.coalesce("doc_id", F.lit(lowest)).alias("rank"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    version = F.xxhash64("text")
-    several = texts.groupBy("rank").agg(F.min(version).alias("low"), F.max(version).alias("high")).filter("low < high").select("rank").checkpoint()
-    judged = texts if several.isEmpty() else texts.join(several, "rank", "left_anti")
-
-    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("rank").to_numpy()
-            for row, data, offsets in slices(batch.column("text")):
-                text, start, windows, key, run = window_runs(data, offsets, length)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key, run, ids[row + text], start, windows)], names=["key", "run", "doc_id", "start", "windows"])
-
-    schema = "key long, run long, doc_id long, start long, windows long"
-    dealt = judged.mapInArrow(runs, schema).repartition("key").sortWithinPartitions("key", "run", "doc_id")
-    found = dealt.mapInArrow(_sift, f"{schema}, repeated boolean").checkpoint()
-
-    # The bytes of the runs still open, in buckets by key.
-    asked = found.filter("not repeated").groupBy(F.col("doc_id").alias("rank")).agg(F.collect_list(F.struct("key", "start", "windows")).alias("asked"))
-    strings = judged.join(asked, "rank").select(F.col("rank").alias("doc_id"), F.encode("text", "UTF-8").alias("bytes"), F.explode("asked").alias("x"))
-    piece = F.substring("bytes", F.col("x.start").cast("int") + 1, F.col("x.windows").cast("int") + length - 1)
-    buckets = found.filter("not repeated").count() // BUCKET_RUNS + 1
-    strings = strings.select(F.pmod(F.xxhash64("x.key"), F.lit(buckets)).alias("bucket"), "doc_id", "x.start", piece.alias("string")).distinct()
+    texts = docs.select(F.coalesce("doc_id", F.lit(lowest)).alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    dealt, bits, size = deal(texts)
+    # Keys that are alike by chance only cost a closer look, so they are as long as the corpus needs.
+    spare = max(0, 64 - size.bit_length() - 8)
+    buckets = size // BUCKET_BYTES + 1
+
+    def asks(table: pa.Table) -> pa.Table:
+        _, _, _, key, holder, order, new, run = _block_runs(*_documents(table), length, spare)
+        asked = order[new]
+        return ask(table.column("block")[0].as_py(), key[asked] >> np.uint64(spare) << np.uint64(spare), np.column_stack([run[asked], holder[asked]]), bits)
+
+    def look(own: pa.Table, told: pa.Table) -> pa.Table:
+        ids, column = _documents(own)
+        row, start, windows, key, holder, order, new, _ = _block_runs(ids, column, length, spare)
+        which = np.empty(len(order), np.int64)
+        which[order] = np.cumsum(new) - 1
+        state = answered(told)[which]
+        repeated = (holder > holder[order[new]][which]) | (state & np.uint64(1) > 0)
+        # Neighbouring runs that are held whole become one mark.
+        gone = np.flatnonzero(repeated)
+        lead = np.flatnonzero(np.append(True, (row[gone][1:] != row[gone][:-1]) | (start[gone][1:] != (start + windows)[gone][:-1]))[: len(gone)])
+        marked = np.add.reduceat(windows[gone], lead) if len(lead) else lead
+        still = np.flatnonzero(~repeated & (state > 1))
+        strings, at = [], None
+        for k, a, b in zip(row[still].tolist(), start[still].tolist(), (start + windows + length - 1)[still].tolist(), strict=True):
+            if k != at:
+                at, data = k, column[k].as_buffer().to_pybytes()
+            strings.append(data[a:b])
+        rows = np.concatenate([gone[lead], still])
+        return pa.table(
+            {
+                "doc_id": ids[row[rows]],
+                "start": start[rows],
+                "windows": np.concatenate([marked, windows[still]]),
+                "bucket": (key[rows] % np.uint64(buckets)).astype(np.int64),
+                "string": pa.array([None] * len(lead) + strings, pa.binary()),
+            }
+        )
+
+    told = dealt.groupBy("block").applyInArrow(asks, ASKED).groupBy("part").applyInArrow(_judge, ANSWERED)
+    schema = "doc_id long, start long, windows long, bucket long, string binary"
+    found = dealt.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(look, schema).checkpoint()
+    strings = found.filter("string is not null").select("bucket", "doc_id", "start", "string")
 
     def merged(table: pa.Table) -> pa.Table:
         own, at = table.column("doc_id").to_numpy(), table.column("start").to_numpy()
@@ -217,10 +274,10 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
         return pa.table({"doc_id": own[of], "start": at[of] + gone[lead] - first[of], "windows": np.diff(np.append(lead, len(gone)))})
 
     partly = strings.groupBy("bucket").applyInArrow(merged, "doc_id long, start long, windows long")
-    marks = found.filter("repeated").select("doc_id", "start", "windows").union(partly)
-    marks = marks.groupBy(F.col("doc_id").alias("rank")).agg(F.collect_list(F.struct("start", "windows")).alias("marks"))
-    cut = texts.join(marks, "rank", "left").mapInArrow(_cut(length), "rank long, n_bytes long, spans array<array<long>>, kept binary")
-    return cut.select(F.when(F.col("rank") != lowest, F.col("rank")).alias("doc_id"), "n_bytes", "spans", "kept")
+    marks = found.filter("string is null").select("doc_id", "start", "windows").union(partly)
+    marks = marks.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("marks"))
+    cut = texts.join(marks, "doc_id", "left").mapInArrow(_cut(length), "doc_id long, n_bytes long, spans array<array<long>>, kept binary")
+    return cut.withColumn("doc_id", F.when(F.col("doc_id") != lowest, F.col("doc_id")))
 
 
 def repeated_bytes_report(docs: DataFrame, length: int = 50) -> DataFrame:

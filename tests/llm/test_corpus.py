@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from stocksight.llm import decontaminate, fingerprints, graph, language_model, lines, near_duplicates, packing, passages, quality, secrets, substrings
+from stocksight.llm import blocks, decontaminate, fingerprints, graph, language_model, lines, near_duplicates, packing, passages, quality, secrets, substrings
 from stocksight.llm.queries import vocabulary_ranks
 
 SCHEMA = "doc_id long, text string, source string, removed int, lines int, quality_score string"
@@ -81,7 +81,11 @@ def test_benchmark_passages_are_found_and_removed(spark):
     assert decontaminate.remove_leaks(docs, bench.limit(0)).count() == len(texts)
 
 
-def test_repeated_bytes_equal_brute_force(spark):
+@pytest.mark.parametrize("block_bytes", [1 << 22, 1500])
+def test_repeated_bytes_equal_brute_force(spark, monkeypatch, block_bytes):
+    """Also with the texts dealt over many blocks, hash tables and buckets."""
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(substrings, "BUCKET_BYTES", block_bytes)
     pick = random.Random(2)
     base = ["".join(pick.choice("abcé \n\0") for _ in range(pick.randrange(400))) for _ in range(20)]
     texts = [*ODD, "ab" * 100, "ab" * 40, "a" * 300, "a" * 60]
