@@ -1,7 +1,7 @@
 """Remove byte strings that an earlier document holds, by merging Burrows-Wheeler transforms.
 
 A corpus has no suffix order that one task could hold. So every 50-byte window
-is dealt by the smallest hash among its 16-byte substrings: equal windows have
+is dealt by the smallest hash among its 24-byte substrings: equal windows have
 equal keys and meet in one bucket, and neighbouring windows mostly share a key
 and travel as one string. First, packed hashes tell each block of documents which
 of its strings an earlier document holds whole, and which share their key with a
@@ -17,19 +17,17 @@ document keeps its bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocksight.llm.blocks import ANSWERED, ASKED, answered, ask, deal, packed, unpacked
 from stocksight.llm.text import mix, prefix_sums, slices, span_hash
-from stocksight.session import checkpoint_dir
 
 #: Bytes of the substrings whose hashes deal the windows.
-KEY_BYTES = 16
+KEY_BYTES = 24
 #: Bytes of a shard, and bytes of text for each bucket.
 SHARD_BYTES, BUCKET_BYTES = 1 << 18, 1 << 19
 #: Turns signed ids into unsigned ones of the same order.
@@ -185,24 +183,22 @@ def _judge(table: pa.Table) -> pa.Table:
     return pa.Table.from_arrays([table.column("block"), table.column("part"), pa.array([packed(x) for x in told], pa.binary())], names=["block", "part", "numbers"])
 
 
-def _cut(length: int):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, sizes, spans = [], [], []
-            for text, marks in zip(batch.column("text"), batch.column("marks"), strict=True):
-                data = text.as_buffer() or b""
-                begin, windows = (marks.values.field(k).to_numpy() for k in (0, 1)) if marks.is_valid else (np.empty(0, np.int64),) * 2
-                order = np.argsort(begin, kind="stable")
-                begin, reach = begin[order], np.maximum.accumulate((begin + windows + length - 1)[order]) if len(begin) else begin
-                new = np.flatnonzero(np.append(True, begin[1:] > reach[:-1])[: len(begin)])
-                found = list(zip(begin[new].tolist(), reach[np.append(new[1:], len(begin)) - 1].tolist() if len(new) else [], strict=True))
-                edges = [0, *(x for span in found for x in span), len(data)]
-                texts.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
-                sizes.append(len(data))
-                spans.append(found)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(spans, pa.list_(pa.list_(pa.int64()))), pa.array(texts, pa.binary())], names=["doc_id", "n_bytes", "spans", "kept"])
-
-    return run
+def _cut(own: pa.Table, marks: pa.Table) -> pa.Table:
+    """A block's texts without the marked bytes; ``marks`` has ``doc_id`` and the bytes from ``start`` to ``end``."""
+    marks = marks.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    marked, start, end = (marks.column(c).to_numpy() for c in ("doc_id", "start", "end"))
+    ids = own.column("doc_id").to_numpy()
+    texts, sizes, spans = [], [], []
+    for text, a, b in zip(own.column("text"), np.searchsorted(marked, ids), np.searchsorted(marked, ids, "right"), strict=True):
+        data = text.as_buffer().to_pybytes()
+        begin, reach = start[a:b], np.maximum.accumulate(end[a:b])
+        new = np.flatnonzero(np.append(True, begin[1:] > reach[:-1])[: b - a])
+        found = list(zip(begin[new].tolist(), reach[np.append(new[1:], b - a) - 1].tolist() if len(new) else [], strict=True))
+        edges = [0, *(x for span in found for x in span), len(data)]
+        texts.append(b"".join(data[x:y] for x, y in zip(edges[::2], edges[1::2], strict=True)))
+        sizes.append(len(data))
+        spans.append(found)
+    return pa.table({"doc_id": ids, "n_bytes": pa.array(sizes, pa.int64()), "spans": pa.array(spans, pa.list_(pa.list_(pa.int64()))), "kept": pa.array(texts, pa.binary())})
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -218,7 +214,6 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     differ, no earlier document can be told, so these rows are left whole and
     take no part. Other columns are ignored.
     """
-    checkpoint_dir(docs.sparkSession)
     lowest = -(1 << 63)
     texts = docs.select(F.coalesce("doc_id", F.lit(lowest)).alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     dealt, bits, size = deal(texts)
@@ -251,32 +246,37 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
         rows = np.concatenate([gone[lead], still])
         return pa.table(
             {
+                "block": np.full(len(rows), own.column("block")[0].as_py()),
                 "doc_id": ids[row[rows]],
                 "start": start[rows],
-                "windows": np.concatenate([marked, windows[still]]),
+                "end": start[rows] + np.concatenate([marked, windows[still]]) + length - 1,
                 "bucket": (key[rows] % np.uint64(buckets)).astype(np.int64),
                 "string": pa.array([None] * len(lead) + strings, pa.binary()),
             }
         )
 
     told = dealt.groupBy("block").applyInArrow(asks, ASKED).groupBy("part").applyInArrow(_judge, ANSWERED)
-    schema = "doc_id long, start long, windows long, bucket long, string binary"
-    found = dealt.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(look, schema).checkpoint()
-    strings = found.filter("string is not null").select("bucket", "doc_id", "start", "string")
+    marks = "block long, doc_id long, start long, end long"
+    found = dealt.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(look, f"{marks}, bucket long, string binary")
 
     def merged(table: pa.Table) -> pa.Table:
-        own, at = table.column("doc_id").to_numpy(), table.column("start").to_numpy()
+        """The marks that came along, and those found in the bucket's strings."""
+        settled = pc.is_null(table.column("string"))
+        known, table = table.filter(settled).select(["block", "doc_id", "start", "end"]), table.filter(pc.invert(settled))
+        if not len(table):
+            return known
+        block, own, at = (table.column(c).to_numpy() for c in ("block", "doc_id", "start"))
         least, first = earliest_holders(table.column("string").to_pylist(), own, length)
         string = np.repeat(np.arange(len(own)), np.diff(first))
         gone = np.flatnonzero(least < own[string])
         lead = np.flatnonzero(np.append(True, (np.diff(gone) > 1) | (np.diff(string[gone]) > 0))[: len(gone)])
         of = string[gone[lead]]
-        return pa.table({"doc_id": own[of], "start": at[of] + gone[lead] - first[of], "windows": np.diff(np.append(lead, len(gone)))})
+        start = at[of] + gone[lead] - first[of]
+        new = pa.table({"block": block[of], "doc_id": own[of], "start": start, "end": start + np.diff(np.append(lead, len(gone))) + length - 1})
+        return pa.concat_tables([known, new.cast(known.schema)])
 
-    partly = strings.groupBy("bucket").applyInArrow(merged, "doc_id long, start long, windows long")
-    marks = found.filter("string is null").select("doc_id", "start", "windows").union(partly)
-    marks = marks.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("marks"))
-    cut = texts.join(marks, "doc_id", "left").mapInArrow(_cut(length), "doc_id long, n_bytes long, spans array<array<long>>, kept binary")
+    gone = found.groupBy("bucket").applyInArrow(merged, marks)
+    cut = dealt.groupBy("block").cogroup(gone.groupBy("block")).applyInArrow(_cut, "doc_id long, n_bytes long, spans array<array<long>>, kept binary")
     return cut.withColumn("doc_id", F.when(F.col("doc_id") != lowest, F.col("doc_id")))
 
 
