@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from stocksight.operators import retrieval
@@ -98,3 +99,33 @@ def test_chunks_reassemble_whole_texts(spark):
         rebuilt = "".join(c if i == 0 else c[50:] for i, c in enumerate(part["chunk"])) if len(part) > 1 else part["chunk"].iloc[0]
         assert rebuilt == text
         assert list(part["start"]) == [i * 462 for i in range(len(part))]
+
+
+def test_nearest_vectors_across_blocks_with_many_copies(spark):
+    """Made-up vectors, a third of them copies of one, against all pairs in double precision."""
+    pick = np.random.default_rng(4)
+    v = pick.normal(size=(900, 16)).astype(np.float32)
+    v[::3] = v[0]
+    v[7] = 0
+    rows = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<float>")
+    found = {}
+    for r in retrieval.retrieve_top_k(rows, block_rows=200).collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    x = v.astype(float)
+    with np.errstate(invalid="ignore"):
+        near = np.round((x @ x.T) / np.outer(np.linalg.norm(x, axis=1), np.linalg.norm(x, axis=1)), 12)
+    want = {i: [j for j in np.lexsort((np.arange(900), -near[i])) if j not in (i, 7)][:5] for i in range(900) if i != 7}
+    assert found == want
+
+
+def test_nearest_vectors_need_one_task_per_large_block():
+    """Blocks of thousands of vectors are compared at once, so that vectors are copied to few tasks."""
+    ids = np.arange(5000)
+    v = np.random.default_rng(5).normal(size=(5000, 8)).astype(np.float32)
+    rows = pa.table({"vid": ids, "v": list(v)})
+    found = retrieval.nearest_in_block(rows, rows, 1)
+    unit = v / np.linalg.norm(v, axis=1, keepdims=True)
+    near = unit.astype(float) @ unit.T
+    np.fill_diagonal(near, -1)
+    assert found["query_id"].to_pylist() == ids.tolist()
+    assert found["vec_id"].to_pylist() == near.argmax(axis=1).tolist()
