@@ -123,3 +123,20 @@ def test_short_series_repeat_their_last_value(spark):
     panel = spark.createDataFrame(days, "store_id string, product_id string, date date, units_sold long")
     found = models.sequence_forecast(panel).filter("product_id = 'P'").collect()
     assert [r.prediction for r in found] == [107.0] * 7
+
+
+@pytest.fixture(scope="module")
+def many_products(spark):
+    """Made-up sales of 40 products, and a model trained on them."""
+    first = dt.date(2026, 1, 1)
+    days = [("S", f"P{p:02d}", first + dt.timedelta(days=d), (p * 7) % 40 * 10 + d % 7, 0, 9.0) for p in range(40) for d in range(60)]
+    rows = spark.createDataFrame(days, "store_id string, product_id string, date date, units_sold long, holiday_promotion long, competitor_pricing double")
+    frame = models.boosted_frame(rows).cache()
+    return models.train_boosted(frame, first + dt.timedelta(days=50), max_iter=3), frame.filter(F.col("date") > F.lit(first + dt.timedelta(days=57)))
+
+
+def test_split_tables_stay_small_with_many_products(many_products):
+    model, rows = many_products
+    assert model.stages[-1].getMaxBins() == models.BINS
+    digits = [c for c in model.stages[-2].getInputCols() if c.startswith("product_idx")]
+    assert model.transform(rows).select("product_id", *digits).distinct().select(*digits).distinct().count() == 40
