@@ -140,3 +140,9 @@ def test_split_tables_stay_small_with_many_products(many_products):
     assert model.stages[-1].getMaxBins() == models.BINS
     digits = [c for c in model.stages[-2].getInputCols() if c.startswith("product_idx")]
     assert model.transform(rows).select("product_id", *digits).distinct().select(*digits).distinct().count() == 40
+
+
+def test_importance_names_a_category_once(spark, many_products):
+    found = models.model_importance(many_products[0], spark, 99).toPandas()
+    assert sorted(found.feature) == sorted(models.boosted_feature_names())
+    assert found.importance.sum() == pytest.approx(1.0)
