@@ -146,3 +146,9 @@ def test_importance_names_a_category_once(spark, many_products):
     found = models.model_importance(many_products[0], spark, 99).toPandas()
     assert sorted(found.feature) == sorted(models.boosted_feature_names())
     assert found.importance.sum() == pytest.approx(1.0)
+
+
+def test_waterfall_explains_one_series_only(spark, sf001_root):
+    first = panel(spark, sf001_root).orderBy("store_id", "product_id").first()
+    found = model_plans.contributions(spark, sf001_root, (first.store_id, first.product_id))
+    assert [tuple(r) for r in found.select("store_id", "product_id").distinct().collect()] == [(first.store_id, first.product_id)]
