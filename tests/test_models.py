@@ -152,3 +152,8 @@ def test_waterfall_explains_one_series_only(spark, sf001_root):
     first = panel(spark, sf001_root).orderBy("store_id", "product_id").first()
     found = model_plans.contributions(spark, sf001_root, (first.store_id, first.product_id))
     assert [tuple(r) for r in found.select("store_id", "product_id").distinct().collect()] == [(first.store_id, first.product_id)]
+
+
+def test_features_are_made_without_joins(spark, sf001_root):
+    plan = models.boosted_frame(panel(spark, sf001_root))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
