@@ -157,3 +157,11 @@ def test_waterfall_explains_one_series_only(spark, sf001_root):
 def test_features_are_made_without_joins(spark, sf001_root):
     plan = models.boosted_frame(panel(spark, sf001_root))._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan
+
+
+def test_contributions_of_many_products_add_up(spark, many_products):
+    model, rows = many_products
+    found = models.tree_contributions(spark, model, rows, f"{spark.conf.get('spark.checkpoint.dir')}/many-products").toPandas()
+    sums = found.groupby(["store_id", "product_id", "date"]).agg(total=("contribution", "sum"), base=("base_value", "first"), raw=("raw_prediction", "first"), n=("feature", "nunique"))
+    assert len(sums) == rows.count() and (sums.n == len(models.boosted_feature_names())).all()
+    assert np.allclose(sums.total + sums.base, sums.raw)
