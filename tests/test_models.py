@@ -165,3 +165,16 @@ def test_contributions_of_many_products_add_up(spark, many_products):
     sums = found.groupby(["store_id", "product_id", "date"]).agg(total=("contribution", "sum"), base=("base_value", "first"), raw=("raw_prediction", "first"), n=("feature", "nunique"))
     assert len(sums) == rows.count() and (sums.n == len(models.boosted_feature_names())).all()
     assert np.allclose(sums.total + sums.base, sums.raw)
+
+
+def test_surrogate_copies_stay_in_their_task(spark, many_products):
+    """The copies of a row are cut into several batches here, and are still fitted together."""
+    model, rows = many_products
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "333")
+    try:
+        found = models.local_surrogate(model, rows, rows)
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "FlatMapGroups" not in plan.split("Generate explode")[0]
+        assert sorted(r.product_id for r in found.collect()) == sorted(r.product_id for r in rows.collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
